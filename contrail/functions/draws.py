@@ -19,18 +19,12 @@ BALANCE_SALT = "balance"
 ORDER_SALT = "order"
 
 
-def row_fingerprint(df: DataFrame, columns: list[str] | None = None) -> Column:
-    """A text rendering of the row, NULL-safe, used as the hash input."""
-    cols = columns or df.columns
-    parts = [F.coalesce(F.col(c).cast("string"), F.lit("␀")) for c in cols]
-    return F.concat_ws("␟", *parts)
-
-
 def uniform_draw(df: DataFrame, seed: int, salt: str, columns: list[str] | None = None) -> Column:
-    """A value in [0, 1) from the first 56 bits of SHA-256 of (salt, seed, row).
+    """A value in [0, 1) from a 64-bit xxHash of (salt, seed, row values).
 
-    Dividing by 2**56 gives a double uniform on [0, 1) to within rounding.
+    ``xxhash64`` is a built-in, NULL-aware hash over any column types, so the
+    draw stays inside generated code.  The low 53 bits become the fraction.
     """
-    digest = F.sha2(F.concat_ws("|", F.lit(salt), F.lit(str(seed)), row_fingerprint(df, columns)), 256)
-    top = F.conv(F.substring(digest, 1, 14), 16, 10).cast("long")
-    return top.cast("double") / float(1 << 56)
+    cols = [F.col(c) for c in (columns or df.columns)]
+    h = F.xxhash64(F.lit(salt), F.lit(int(seed)), *cols)
+    return h.bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / float(1 << 53)

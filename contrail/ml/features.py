@@ -87,8 +87,9 @@ def classifier_feature_pipeline(
 
 
 def classifier_rows(df: DataFrame) -> DataFrame:
-    """Cleaned rows with numeric inputs as doubles and the late label."""
-    return with_delay_label(df).withColumns({c: F.col(c).cast("double") for c in NUMERIC_COLUMNS})
+    """Cleaned rows with the late label; the assembler reads numeric inputs
+    of any numeric type as doubles."""
+    return df if "label" in df.columns else with_delay_label(df)
 
 
 def regressor_rows(df: DataFrame) -> DataFrame:

@@ -1,0 +1,33 @@
+"""Ingestion and quality reports equal their reference SQL in DuckDB."""
+
+import pytest
+
+from contrail.plans import quality
+from tests.oracle import assert_matches_sql
+
+CASES = [
+    (quality.run_missing_value_profile, quality.MISSING_VALUE_PROFILE_SQL),
+    (quality.run_row_counts, quality.ROW_COUNTS_SQL),
+    (quality.run_raw_flight_validation, quality.RAW_FLIGHT_VALIDATION_SQL),
+    (quality.run_unmatched_airports_report, quality.UNMATCHED_AIRPORTS_REPORT_SQL),
+    (quality.run_repeated_record_report, quality.REPEATED_RECORD_REPORT_SQL),
+    (quality.run_late_record_report, quality.LATE_RECORD_REPORT_SQL),
+    (quality.run_dedupe_flight_revisions, quality.DEDUPE_FLIGHT_REVISIONS_SQL),
+]
+
+
+@pytest.mark.parametrize("query, sql", CASES, ids=[c[0].__name__ for c in CASES])
+@pytest.mark.parametrize("scale", ["medium", "odd"])
+def test_report_matches_reference_sql(spark, request, scale, query, sql):
+    folder = request.getfixturevalue(scale)
+    assert_matches_sql(query(spark, folder), folder, sql)
+
+
+def test_dedupe_is_idempotent(spark, odd):
+    from contrail.operators.revisions import dedupe_flight_revisions
+    from contrail.plans.inputs import raw_flights
+
+    once = dedupe_flight_revisions(raw_flights(spark, odd))
+    twice = dedupe_flight_revisions(once)
+    assert once.count() == twice.count()
+    assert once.exceptAll(twice).count() == 0
