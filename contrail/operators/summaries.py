@@ -137,13 +137,17 @@ def carrier_delay(df: DataFrame, from_date=None, to_date=None) -> DataFrame:
     )
 
 
+def cancellations_by_carrier(raw: DataFrame) -> DataFrame:
+    """Sum of Cancelled per carrier, unordered (also valid on a stream)."""
+    return raw.groupBy("Reporting_Airline").agg(
+        F.coalesce(F.sum(F.col("Cancelled").cast("double")), F.lit(0.0)).alias("Cancelled")
+    )
+
+
 def carrier_cancellations(raw: DataFrame, from_date=None, to_date=None) -> DataFrame:
     """Sum of Cancelled per carrier over raw records (cleaning drops them all)."""
-    return (
-        filter_date_range(raw, from_date, to_date)
-        .groupBy("Reporting_Airline")
-        .agg(F.coalesce(F.sum(F.col("Cancelled").cast("double")), F.lit(0.0)).alias("Cancelled"))
-        .orderBy(*_measure_order("Cancelled", "Reporting_Airline"))
+    return cancellations_by_carrier(filter_date_range(raw, from_date, to_date)).orderBy(
+        *_measure_order("Cancelled", "Reporting_Airline")
     )
 
 

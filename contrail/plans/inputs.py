@@ -43,16 +43,21 @@ _ENDS = ", ".join(
     for name, src, _ in ENRICHMENT
 )
 
-# The cleaned fact table in SQL: non-diverted, complete, enriched, week label.
-CLEANED_FLIGHTS_SQL = (
-    "SELECT " + ", ".join(f"f.{_q(c)}" for c in FEATURE_COLUMNS) + ", " + _ENDS + ", "
-    "make_date(year(f.FlightDate), month(f.FlightDate), "
-    "CAST(floor((day(f.FlightDate) + dayofweek(CAST(date_trunc('month', f.FlightDate) AS DATE)) - 1) / 7) AS INTEGER) + 1"
-    ") AS WeekofMonth "
-    f"FROM flights f JOIN ({AIRPORT_DIMENSION_SQL}) o ON f.Origin = o.IATA "
-    f"JOIN ({AIRPORT_DIMENSION_SQL}) d ON f.Dest = d.IATA "
-    f"WHERE f.Diverted = 0 AND {_COMPLETE}"
-)
+def cleaned_flights_sql(source: str = "flights") -> str:
+    """The cleaned fact table in SQL over ``source`` (a table name or a
+    parenthesised query): non-diverted, complete, enriched, week label."""
+    return (
+        "SELECT " + ", ".join(f"f.{_q(c)}" for c in FEATURE_COLUMNS) + ", " + _ENDS + ", "
+        "make_date(year(f.FlightDate), month(f.FlightDate), "
+        "CAST(floor((day(f.FlightDate) + dayofweek(CAST(date_trunc('month', f.FlightDate) AS DATE)) - 1) / 7) AS INTEGER) + 1"
+        ") AS WeekofMonth "
+        f"FROM {source} f JOIN ({AIRPORT_DIMENSION_SQL}) o ON f.Origin = o.IATA "
+        f"JOIN ({AIRPORT_DIMENSION_SQL}) d ON f.Dest = d.IATA "
+        f"WHERE f.Diverted = 0 AND {_COMPLETE}"
+    )
+
+
+CLEANED_FLIGHTS_SQL = cleaned_flights_sql()
 
 
 def with_cleaned(select_sql: str) -> str:
