@@ -18,7 +18,7 @@ from contrail.ml import metrics, models, sampling, tuning
 from contrail.ml.correlation import correlation_matrix
 from contrail.plans.inputs import cleaned_flights
 from contrail.schema import CLEANED_SCHEMA
-from contrail.session import work_dir
+from contrail.session import materialize, work_dir
 from contrail.sources import csv_files
 
 CLASSIFIER_SPLIT = ((0.8, 0.2), 42)
@@ -98,7 +98,7 @@ class ClassifierData:
 
 
 def classifier_data(cleaned: DataFrame, seed: int = 42) -> ClassifierData:
-    split = feat.with_delay_label(sampling.train_test_split(cleaned, *CLASSIFIER_SPLIT))
+    split = materialize(feat.with_delay_label(sampling.train_test_split(cleaned, *CLASSIFIER_SPLIT)), "classifier-rows")
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
     encoders = feat.classifier_feature_pipeline().fit(train)
@@ -182,7 +182,8 @@ def run_score_flights(spark: SparkSession, folder: str) -> DataFrame:
 def regression_data(cleaned: DataFrame, fraction: float | None = None) -> tuple[DataFrame, DataFrame]:
     """(train, test) regressor rows, optionally from a seeded sample first."""
     rows = cleaned if fraction is None else sampling.sample_rows(cleaned, fraction, 42)
-    split = feat.assemble_regressor_features(sampling.train_test_split(rows, *REGRESSOR_SPLIT))
+    split = materialize(sampling.train_test_split(rows, *REGRESSOR_SPLIT), "regressor-rows")
+    split = feat.assemble_regressor_features(split)
     return split.where(F.col("split") == "train"), split.where(F.col("split") == "test")
 
 

@@ -65,3 +65,16 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataF
         return F.broadcast(df)
     log.warning("lookup has more than %d rows; not broadcasting it", limit)
     return df
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a Parquet table under the checkpoint root and read it back.
+
+    Iterative jobs (model fits make many passes) then scan columnar files
+    instead of recomputing the lineage, and a lost executor costs a re-read,
+    not a rerun of the whole plan.
+    """
+    spark = df.sparkSession
+    path = f"{work_dir(spark, name)}/table"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
