@@ -60,13 +60,21 @@ def top_places_daily(
 ) -> DataFrame:
     """Daily counts in the box for only the top or bottom ``x`` places.
 
-    A semi-join against the ranked places, which number at most ``x``.
+    The fact table is aggregated once, per (place, day); the ranking sums
+    those daily counts per place, so it reads the small aggregate rather than
+    the fact rows, and its at most ``x`` places filter the daily rows through
+    a broadcast semi-join.
     """
+    check_place_column(place_attribute)
+    check_choice("direction", direction, DIRECTIONS)
     box = dict(start_month=start_month, end_month=end_month, start_day=start_day, end_day=end_day)
-    ranked = top_places(df, x=x, place_attribute=place_attribute, direction=direction, **box)
-    daily = daily_flights_by_place(df, place_attribute=place_attribute, **box)
-    keep = broadcast_if_small(ranked.select(place_attribute))
-    return daily.join(keep, place_attribute, "left_semi").orderBy("FlightDate", place_attribute)
+    daily = filter_month_day_box(df, **box).groupBy(place_attribute, "FlightDate").agg(
+        F.count(F.lit(1)).alias("count")
+    )
+    totals = daily.groupBy(place_attribute).agg(F.sum("count").alias("Count"))
+    order = F.desc("Count") if direction == "Top" else F.asc("Count")
+    ranked = totals.orderBy(order, F.asc(place_attribute)).limit(int(x)).select(place_attribute)
+    return daily.join(F.broadcast(ranked), place_attribute, "left_semi").orderBy("FlightDate", place_attribute)
 
 
 def daily_flights_for_place(df: DataFrame, place_column: str = "DEST_STATE_FULL_NAME", place=None) -> DataFrame:
