@@ -133,6 +133,47 @@ def run_dedupe_flight_revisions(spark: SparkSession, folder: str) -> DataFrame:
     return dedupe_flight_revisions(raw_flights(spark, folder))
 
 
+def _ingest_sql() -> str:
+    from contrail.schema import CSV_COLUMNS
+    from contrail.sources.csv_lines import (
+        DATE_PATTERN, DECIMAL_PATTERN, FIELD_KINDS, FIELD_PATTERN, INTEGER_PATTERN, LINE_PATTERN,
+    )
+
+    def lit(text: str) -> str:
+        return "'" + text.replace("'", "''") + "'"
+
+    casts, checks = [], []
+    for i, name in enumerate(CSV_COLUMNS, start=1):
+        t, kind = f"ts[{i}]", FIELD_KINDS[i - 1]
+        if kind == "int":
+            casts.append(f"TRY_CAST({t} AS INTEGER) AS {_q(name)}")
+            checks.append(f"({t} IS NULL OR (regexp_matches({t}, {lit(INTEGER_PATTERN)}) AND TRY_CAST({t} AS INTEGER) IS NOT NULL))")
+        elif kind == "double":
+            casts.append(f"TRY_CAST({t} AS DOUBLE) AS {_q(name)}")
+            checks.append(f"({t} IS NULL OR regexp_matches({t}, {lit(DECIMAL_PATTERN)}))")
+        elif kind == "date":
+            casts.append(f"TRY_CAST({t} AS DATE) AS {_q(name)}")
+            checks.append(f"({t} IS NULL OR (regexp_matches({t}, {lit(DATE_PATTERN)}) AND TRY_CAST({t} AS DATE) IS NOT NULL))")
+        else:
+            casts.append(f"{t} AS {_q(name)}")
+    unquote = (
+        "list_transform(fs, lambda f: CASE WHEN starts_with(f, '\"') "
+        "THEN replace(substring(f, 2, length(f) - 2), '\"\"', '\"') WHEN f = '' THEN NULL ELSE f END)"
+    )
+    return (
+        "WITH l AS (SELECT source_file, line_number, "
+        f"regexp_extract_all(',' || line, {lit(',(' + FIELD_PATTERN + ')')}, 1) AS fs FROM ontime_csv_lines "
+        f"WHERE line_number > 1 AND regexp_matches(line, {lit(LINE_PATTERN)})), "
+        f"t AS (SELECT source_file, line_number, fs[46] AS last_field, {unquote} AS ts FROM l) "
+        "SELECT " + ", ".join(casts) + ", source_file, CAST(line_number AS BIGINT) AS line_number FROM t "
+        "WHERE last_field = '' AND " + " AND ".join(checks)
+    )
+
+
+# Valid landing lines parsed by position, with the same field and type rules.
+INGEST_FLIGHT_CSV_LINES_SQL = _ingest_sql()
+
+
 def run_ingest_flight_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
     return ingest_flight_csv_lines(read_csv_lines(spark, folder))
 

@@ -31,3 +31,9 @@ def test_dedupe_is_idempotent(spark, odd):
     twice = dedupe_flight_revisions(once)
     assert once.count() == twice.count()
     assert once.exceptAll(twice).count() == 0
+
+
+@pytest.mark.parametrize("scale", ["medium", "odd"])
+def test_csv_line_parse_matches_reference_sql(spark, request, scale):
+    folder = request.getfixturevalue(scale)
+    assert_matches_sql(quality.run_ingest_flight_csv_lines(spark, folder), folder, quality.INGEST_FLIGHT_CSV_LINES_SQL)
