@@ -63,9 +63,16 @@ def shuffle_rows(df: DataFrame, seed: int = 42) -> DataFrame:
     """All rows in a seeded random order that ignores partitioning.
 
     Ordered by a keyed draw, then by every column, so even rows sharing a
-    draw come out in a fixed sequence.  A range-partitioned global sort.
+    draw come out in a fixed sequence.  A range-partitioned global sort; the
+    last tie-break only orders identical copies among themselves (which
+    leaves the sequence of values unchanged) and lets the range partitioner
+    spread a heavily repeated row over several tasks.
     """
-    return df.orderBy(uniform_draw(df, seed, ORDER_SALT), *[F.col(c).asc_nulls_first() for c in df.columns])
+    return df.orderBy(
+        uniform_draw(df, seed, ORDER_SALT),
+        *[F.col(c).asc_nulls_first() for c in df.columns],
+        F.monotonically_increasing_id(),
+    )
 
 
 def fold_column(df: DataFrame, folds: int, seed: int, name: str = "fold") -> DataFrame:

@@ -12,13 +12,13 @@ def dedupe_flight_revisions(raw: DataFrame, key: list[str] | None = None) -> Dat
     """Keep, per flight, the rows of its latest delivery; collapse exact repeats.
 
     The latest delivery is the greatest ``(ingested_at, source_file)``.
-    Distinct rows that still tie are all kept.  One shuffle on the flight key
-    serves both steps: the window and the de-duplication are planned on the
-    same hash partitioning.  Idempotent: running it on its output changes
-    nothing.
+    Distinct rows that still tie are all kept.  Exact copies collapse first,
+    partly on the map side, so a row repeated a million times reaches the
+    flight-key shuffle once; the window then sees only distinct versions.
+    Idempotent: running it on its output changes nothing.
     """
     key = key or FLIGHT_KEY
+    distinct_rows = raw.dropDuplicates()
     version = F.struct(F.col("ingested_at"), F.col("source_file"))
     latest = F.max(version).over(Window.partitionBy(*key))
-    current = raw.withColumn("_latest", latest).where(version == F.col("_latest")).drop("_latest")
-    return current.dropDuplicates()
+    return distinct_rows.withColumn("_latest", latest).where(version == F.col("_latest")).drop("_latest")

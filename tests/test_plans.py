@@ -46,10 +46,14 @@ def test_no_python_in_dashboard_plans(spark, small, query):
     assert "Python" not in plan and "ArrowEval" not in plan and "BatchEval" not in plan
 
 
-def test_dedupe_shuffles_once(spark, small):
+def test_dedupe_collapses_copies_before_any_shuffle(spark, small):
     plan = plan_text(quality.run_dedupe_flight_revisions(spark, small))
-    exchanges = [line for line in plan.splitlines() if line.strip().startswith("(") and "Exchange" in line]
-    assert len(exchanges) == 1
+    tree = plan.split("\n\n")[0].splitlines()
+    exchanges = [i for i, line in enumerate(tree) if "Exchange" in line]
+    partial = [i for i, line in enumerate(tree) if "HashAggregate" in line]
+    # In the printed tree the scan is last; the deepest exchange must sit
+    # above a (partial) aggregate, so copies merge before they are shuffled.
+    assert exchanges and partial and max(partial) > max(exchanges)
 
 
 def test_top_places_daily_counts_sum_to_ranking(spark, small):
