@@ -9,9 +9,11 @@ data, chosen by Spark inside the same plan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from contrail.operators import rankings, rollups, routes, summaries, trends
 from contrail.plans.inputs import airport_dimension, cleaned_flights, raw_flights, with_cleaned
+from contrail.session import materialize
 from contrail.sources.tables import read_airlines, read_states
 
 # ------------------------------------------------------------ preparation
@@ -273,7 +275,8 @@ DAILY_DELAY_ROLLUP_SQL = with_cleaned(
 
 
 def run_daily_delay_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    return rollups.daily_delay_rollup(cleaned_flights(spark, folder))
+    """The rollup, stored as a table and read back."""
+    return materialize(rollups.daily_delay_rollup(cleaned_flights(spark, folder)), "daily-delays")
 
 
 DAILY_DISRUPTION_ROLLUP_SQL = (
@@ -284,14 +287,17 @@ DAILY_DISRUPTION_ROLLUP_SQL = (
 
 
 def run_daily_disruption_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    return rollups.daily_disruption_rollup(raw_flights(spark, folder))
+    """The rollup, stored as a table and read back."""
+    return materialize(rollups.daily_disruption_rollup(raw_flights(spark, folder)), "daily-disruptions")
 
 
 CARRIER_CANCELLATION_ROLLUP_SQL = CARRIER_CANCELLATIONS_SQL
 
 
 def run_carrier_cancellation_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    return rollups.carrier_cancellation_rollup(raw_flights(spark, folder))
+    """The rollup, stored as a table and read back, busiest first."""
+    stored = materialize(rollups.carrier_cancellation_rollup(raw_flights(spark, folder)), "carrier-cancellations")
+    return stored.orderBy(F.desc("Cancelled"), F.asc("Reporting_Airline"))
 
 
 DISTINCT_DATES_SQL = with_cleaned("SELECT DISTINCT FlightDate FROM c ORDER BY 1")
@@ -345,7 +351,6 @@ WEEK_OF_MONTH_SQL = (
 
 def run_week_of_month(spark: SparkSession, folder: str) -> DataFrame:
     from contrail.functions.calendar import week_of_month
-    from pyspark.sql import functions as F
 
     dates = raw_flights(spark, folder).select("FlightDate").distinct()
     return dates.withColumn("WeekofMonth", week_of_month(F.col("FlightDate")))

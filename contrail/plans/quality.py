@@ -8,7 +8,7 @@ from contrail.operators import quality
 from contrail.operators.revisions import dedupe_flight_revisions
 from contrail.plans.inputs import AIRPORT_DIMENSION_SQL, airport_dimension, cleaned_flights, raw_flights, with_cleaned
 from contrail.schema import CLEANED_SCHEMA, FEATURE_COLUMNS, RAW_FIELDS, RAW_TYPES
-from contrail.session import work_dir
+from contrail.session import materialize, work_dir
 from contrail.sources import csv_files
 from contrail.sources.csv_lines import ingest_flight_csv_lines
 from contrail.sources.tables import read_csv_lines
@@ -68,7 +68,10 @@ RAW_FLIGHT_VALIDATION_SQL = " UNION ALL ".join(
 
 
 def run_raw_flight_validation(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.raw_flight_validation(raw_flights(spark, folder))
+    """Violations per rule; rows breaking any rule go to a quarantine table."""
+    raw = raw_flights(spark, folder)
+    quality.quarantine_rows(raw).write.mode("errorifexists").parquet(f"{work_dir(spark, 'validation')}/quarantine")
+    return quality.raw_flight_validation(raw)
 
 
 _COMPLETE_SQL = " AND ".join(
@@ -130,7 +133,8 @@ DEDUPE_FLIGHT_REVISIONS_SQL = (
 
 
 def run_dedupe_flight_revisions(spark: SparkSession, folder: str) -> DataFrame:
-    return dedupe_flight_revisions(raw_flights(spark, folder))
+    """The current-version raw table, stored as a table and read back."""
+    return materialize(dedupe_flight_revisions(raw_flights(spark, folder)), "current-flights")
 
 
 def _ingest_sql() -> str:
@@ -175,7 +179,15 @@ INGEST_FLIGHT_CSV_LINES_SQL = _ingest_sql()
 
 
 def run_ingest_flight_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest_flight_csv_lines(read_csv_lines(spark, folder))
+    """Parse the landing lines, append valid rows to a raw table and invalid
+    lines to a quarantine table, and return the raw rows as stored."""
+    from contrail.schema import CSV_COLUMNS
+    from contrail.sources.csv_lines import load_landing_lines
+
+    base = work_dir(spark, "landing")
+    load_landing_lines(read_csv_lines(spark, folder), f"{base}/raw", f"{base}/quarantine")
+    parsed = ingest_flight_csv_lines(read_csv_lines(spark, folder))
+    return spark.read.schema(parsed.schema).parquet(f"{base}/raw").select(*CSV_COLUMNS, "source_file", "line_number")
 
 
 def run_capture_raw_schema(spark: SparkSession, folder: str) -> DataFrame:

@@ -127,11 +127,10 @@ def load_landing_lines(lines: DataFrame, raw_target: str, quarantine_target: str
     appending them twice.
     """
     parsed = parse_csv_lines(lines)
-    session = lines.sparkSession
-    previous = session.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    session.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        valid_flight_rows(parsed).write.mode("overwrite").partitionBy("source_file").parquet(raw_target)
-        quarantined_lines(parsed).write.mode("overwrite").partitionBy("source_file").parquet(quarantine_target)
-    finally:
-        session.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    for frame, target in ((valid_flight_rows(parsed), raw_target), (quarantined_lines(parsed), quarantine_target)):
+        (
+            frame.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("source_file")
+            .parquet(target)
+        )
