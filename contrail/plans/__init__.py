@@ -1,6 +1,6 @@
 """Runnable queries and jobs: each ``run_*`` takes (spark, folder) and reads
 the tables stored in that folder as ``<name>.parquet``.
 
-Reference SQL constants beside a query state its result in DuckDB over the
+SQL constants beside a query state its result in DuckDB over the
 same tables registered as views; tests compare the two.
 """

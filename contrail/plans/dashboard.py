@@ -1,4 +1,4 @@
-"""Dashboard queries over a data folder, with their reference SQL.
+"""Dashboard queries over a data folder, with DuckDB SQL stating their results.
 
 Every ``run_*`` derives the cleaned table from the folder's raw tables and
 applies one view's operator with the view's default parameters.  Where a

@@ -1,4 +1,4 @@
-"""Ingestion and data-quality queries over a data folder, with reference SQL."""
+"""Ingestion and data-quality queries over a data folder, with DuckDB SQL stating their results."""
 
 from __future__ import annotations
 

@@ -1,11 +1,11 @@
-"""Every dashboard query equals its reference SQL in DuckDB."""
+"""Every dashboard query equals its DuckDB SQL in DuckDB."""
 
 import pytest
 
 from contrail.plans import dashboard
-from tests.oracle import assert_matches_sql
+from tests.duckdb_check import assert_matches_sql
 
-# (query function, reference SQL, whether the row order is part of the result)
+# (query function, DuckDB SQL, whether the row order is part of the result)
 CASES = [
     (dashboard.run_heatmap_cells, dashboard.HEATMAP_CELLS_SQL, False),
     (dashboard.run_heatmap_matrix, dashboard.HEATMAP_MATRIX_SQL, False),
@@ -41,12 +41,12 @@ CASES = [
 
 @pytest.mark.parametrize("query, sql, ordered", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("scale", ["medium", "odd"])
-def test_query_matches_reference_sql(spark, request, scale, query, sql, ordered):
+def test_query_matches_duckdb_sql(spark, request, scale, query, sql, ordered):
     folder = request.getfixturevalue(scale)
     assert_matches_sql(query(spark, folder), folder, sql, ordered=ordered)
 
 
-def test_prepare_flights_matches_reference_sql(spark, medium):
+def test_prepare_flights_matches_duckdb_sql(spark, medium):
     from contrail.plans.inputs import CLEANED_FLIGHTS_SQL
 
     assert_matches_sql(dashboard.run_prepare_flights(spark, medium), medium, CLEANED_FLIGHTS_SQL)

@@ -1,9 +1,9 @@
-"""Ingestion and quality reports equal their reference SQL in DuckDB."""
+"""Ingestion and quality reports equal their DuckDB SQL in DuckDB."""
 
 import pytest
 
 from contrail.plans import quality
-from tests.oracle import assert_matches_sql
+from tests.duckdb_check import assert_matches_sql
 
 CASES = [
     (quality.run_missing_value_profile, quality.MISSING_VALUE_PROFILE_SQL),
@@ -18,7 +18,7 @@ CASES = [
 
 @pytest.mark.parametrize("query, sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("scale", ["medium", "odd"])
-def test_report_matches_reference_sql(spark, request, scale, query, sql):
+def test_report_matches_duckdb_sql(spark, request, scale, query, sql):
     folder = request.getfixturevalue(scale)
     assert_matches_sql(query(spark, folder), folder, sql)
 
@@ -34,6 +34,6 @@ def test_dedupe_is_idempotent(spark, odd):
 
 
 @pytest.mark.parametrize("scale", ["medium", "odd"])
-def test_csv_line_parse_matches_reference_sql(spark, request, scale):
+def test_csv_line_parse_matches_duckdb_sql(spark, request, scale):
     folder = request.getfixturevalue(scale)
     assert_matches_sql(quality.run_ingest_flight_csv_lines(spark, folder), folder, quality.INGEST_FLIGHT_CSV_LINES_SQL)
