@@ -3,8 +3,8 @@
 Pairwise-complete moments are computed per partition with numpy
 (``mapInPandas``, Arrow batches) and merged by a Spark aggregation over one
 row per column pair and batch, so the work is one scan of the data plus a
-tiny shuffle whatever the row count.  Columns are first shifted by their
-global means (one cheap aggregate) so the moment sums do not lose precision,
+tiny shuffle whatever the row count.  Columns are first shifted by
+a value taken from the first row so the moment sums do not lose precision,
 and a constant column gives an exactly zero variance, hence NULL.
 """
 
@@ -58,8 +58,10 @@ def correlation_matrix(df: DataFrame, columns: list[str] | None = None) -> DataF
     k = len(cols)
     values = df.select(*[F.col(c).cast("double").alias(f"v{i}") for i, c in enumerate(cols)])
     values = values.select(*[F.when(~F.isnan(f"v{i}"), F.col(f"v{i}")).alias(f"v{i}") for i in range(k)])
-    centre_row = values.agg(*[F.avg(f"v{i}").alias(f"v{i}") for i in range(k)]).first()
-    centres = [float(centre_row[i]) if centre_row[i] is not None else 0.0 for i in range(k)]
+    # Any constant shift leaves the correlation unchanged; a value taken from
+    # the data keeps the moment sums small without a pass over all rows.
+    centre_row = values.first()
+    centres = [float(v) if centre_row is not None and v is not None else 0.0 for v in (centre_row or [None] * k)]
     shifted = values.select(*[(F.col(f"v{i}") - F.lit(centres[i])).alias(f"v{i}") for i in range(k)])
     partial = shifted.mapInPandas(_partial_moments(k), _MOMENTS)
     m = partial.groupBy("i", "j").agg(*[F.sum(c).alias(c) for c in ("n", "sx", "sy", "sxx", "syy", "sxy")])

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.operators.cleaning import check_choice, exclude_codes, filter_date_range, MAP_EXCLUDED_STATES
-from contrail.session import broadcast_if_small
+from contrail.session import broadcast_if_small, checkpoint_root
 
 HEATMAP_X = ("Month", "DepTimeBlk", "ArrTimeBlk")
 HEATMAP_Y = ("DayOfWeek",)
@@ -40,7 +40,10 @@ def heatmap_matrix(df: DataFrame, x: str = "Month", z: str = "count") -> DataFra
     rows; x has a fixed small domain (12 months or 19 hour blocks).  Empty
     cells stay NULL, also for counts.
     """
-    cells = heatmap_cells(df, x=x, z=z)
+    checkpoint_root(df.sparkSession)
+    # One scan of the fact table: the few hundred cells are checkpointed to
+    # the shared folder, then both the column list and the pivot read them.
+    cells = heatmap_cells(df, x=x, z=z).checkpoint(eager=True)
     values = [r[0] for r in cells.select(x).distinct().orderBy(x).collect()]
     return (
         cells.groupBy("DayOfWeek")
