@@ -74,3 +74,46 @@ def test_default_write_trims_text_blanks(spark, small):
     back = csv_files.read_csv_typed(spark, path, CLEANED_SCHEMA)
     trimmed = cleaned.select(*[F.trim(F.col(c)).alias(c) if t == "string" else F.col(c) for c, t in cleaned.dtypes])
     assert back.exceptAll(trimmed).count() == 0
+
+
+def test_parser_round_trips_random_rows(spark):
+    """Random rows (made up for the test) formatted in the feed's layout parse back exactly."""
+    import datetime as dt
+    import random
+
+    from contrail.schema import CSV_COLUMNS, RAW_TYPES
+
+    rng = random.Random(7)
+    alphabet = ['a', 'Z', ' ', ',', '"', 'é', 'ñ', '-', '1']
+
+    def value(name):
+        kind = RAW_TYPES[name].typeName()
+        if rng.random() < 0.15:
+            return None
+        if kind == "integer":
+            return rng.randint(-3000, 3000)
+        if kind == "double":
+            return round(rng.uniform(-500, 500), 2)
+        if kind == "date":
+            return dt.date(2021, 1, 1) + dt.timedelta(days=rng.randint(0, 729))
+        return "".join(rng.choice(alphabet) for _ in range(rng.randint(0, 8)))
+
+    def field(v):
+        if v is None:
+            return ""
+        if isinstance(v, str):
+            return '"' + v.replace('"', '""') + '"'
+        if isinstance(v, float):
+            return f"{v:.2f}"
+        return str(v)
+
+    rows = [[value(c) for c in CSV_COLUMNS] for _ in range(300)]
+    lines = [HEADER] + [",".join(field(v) for v in r) + "," for r in rows]
+    parsed = _parse(spark, lines).where("valid").orderBy("line_number").collect()
+    assert len(parsed) == len(rows)
+    for got, want in zip(parsed, rows):
+        for name, v in zip(CSV_COLUMNS, want):
+            if isinstance(v, str) and v == "":
+                assert got[name] == ""  # a quoted empty string stays empty text
+            else:
+                assert got[name] == v, (name, got[name], v)
