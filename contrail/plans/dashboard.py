@@ -20,7 +20,8 @@ from contrail.sources.tables import read_airlines, read_states
 
 
 def run_prepare_flights(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaned_flights(spark, folder)
+    """The cleaned table, written once (never over an existing one) and read back."""
+    return materialize(cleaned_flights(spark, folder), "cleaned-flights")
 
 
 def run_build_airport_dimension(spark: SparkSession, folder: str) -> DataFrame:

@@ -45,7 +45,7 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
 # Size checks already made in this process, keyed by the lookup's logical
 # plan, so that repeated queries over the same lookup files count them once.
-_checked_sizes: dict[tuple[int, int], bool] = {}
+_checked_sizes: dict[tuple[int, int, str], bool] = {}
 
 
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
@@ -54,7 +54,7 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataF
     The count runs on the lookup, never on the fact table, so it is cheap;
     a lookup that outgrows the limit keeps a shuffled join instead.
     """
-    key = (limit, df.semanticHash())
+    key = (limit, df.semanticHash(), df.schema.json())
     small = _checked_sizes.get(key)
     if small is None:
         small = df.limit(limit + 1).count() <= limit
