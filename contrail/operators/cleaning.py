@@ -88,6 +88,29 @@ def enrich_airports(df: DataFrame, dimension: DataFrame) -> DataFrame:
     return out
 
 
+def flag_cleaned(raw: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Every raw row, enriched where possible, with ``_cleaned`` = whether
+    cleaning keeps it (not diverted, 39 columns complete, both airports in the
+    dimension).
+
+    Lets a report that needs both raw and cleaned figures read the raw table
+    once instead of twice.  Airport codes are unique in the dimension, so the
+    left joins never repeat a row.
+    """
+    dim = broadcast_if_small(dimension)
+    origin = _end_of_flight(dim, "ORIGIN")
+    dest = _end_of_flight(dim, "DEST")
+    out = raw.join(origin, raw["Origin"] == origin["ORIGIN_IATA"], "left")
+    out = out.join(dest, out["Dest"] == dest["DEST_IATA"], "left")
+    kept = (
+        (F.col("Diverted") == 0)
+        & complete_row(FEATURE_COLUMNS, dict(raw.dtypes))
+        & F.col("ORIGIN_IATA").isNotNull()
+        & F.col("DEST_IATA").isNotNull()
+    )
+    return add_week_of_month(out).withColumn("_cleaned", F.coalesce(kept, F.lit(False))).drop("ORIGIN_IATA", "DEST_IATA")
+
+
 def add_week_of_month(df: DataFrame) -> DataFrame:
     return df.withColumn("WeekofMonth", week_of_month(F.col("FlightDate")))
 

@@ -38,6 +38,16 @@ def row_counts(raw: DataFrame, cleaned: DataFrame) -> DataFrame:
     return r.unionByName(c)
 
 
+def row_counts_one_pass(raw: DataFrame, dimension: DataFrame) -> DataFrame:
+    """row_counts from the raw table alone, in a single scan."""
+    from contrail.operators.cleaning import flag_cleaned
+
+    counts = flag_cleaned(raw, dimension).agg(
+        F.count(F.lit(1)).alias("raw"), F.count_if(F.col("_cleaned")).alias("cleaned")
+    )
+    return counts.selectExpr("stack(2, 'raw', raw, 'cleaned', cleaned) AS (stage, rows)")
+
+
 def _breaks(condition: Column) -> Column:
     """A rule check where NULL operands never count as a violation."""
     return F.coalesce(condition, F.lit(False))

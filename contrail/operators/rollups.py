@@ -107,6 +107,27 @@ def range_kpis(cleaned: DataFrame, raw: DataFrame, from_date=None, to_date=None,
     return _kpi_row(c.unionByName(r))
 
 
+def range_kpis_one_pass(raw: DataFrame, dimension: DataFrame, from_date=None, to_date=None, delayed_when=None) -> DataFrame:
+    """range_kpis from the raw table alone, in a single scan.
+
+    Each raw row carries a flag telling whether cleaning keeps it; flights,
+    delays and the delay sum count flagged rows, cancellations and
+    diversions count every row.
+    """
+    from contrail.operators.cleaning import flag_cleaned
+
+    rows = filter_date_range(flag_cleaned(raw, dimension), from_date, to_date)
+    kept = F.col("_cleaned")
+    delayed = kept & F.coalesce(_predicate(delayed_when), F.lit(False))
+    return _kpi_row(rows.select(
+        F.when(kept, 1).otherwise(0).cast("long").alias("_flights"),
+        F.when(delayed, 1).otherwise(0).cast("long").alias("_delayed"),
+        F.col("Cancelled").cast("double").alias("_cancelled"),
+        F.col("Diverted").cast("double").alias("_diverted"),
+        F.when(kept, F.col("ArrDelay")).cast("double").alias("_delay_sum"),
+    ))
+
+
 def range_kpis_from_rollups(delays: DataFrame, disruptions: DataFrame, from_date=None, to_date=None) -> DataFrame:
     """The same figures as range_kpis, summed over stored daily rollups."""
     d = filter_date_range(delays, from_date, to_date).select(

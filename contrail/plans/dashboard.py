@@ -329,7 +329,7 @@ RANGE_KPIS_SQL = with_cleaned(
 
 
 def run_range_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    return rollups.range_kpis(cleaned_flights(spark, folder), raw_flights(spark, folder))
+    return rollups.range_kpis_one_pass(raw_flights(spark, folder), airport_dimension(spark, folder))
 
 
 RANGE_KPIS_FROM_ROLLUPS_SQL = RANGE_KPIS_SQL

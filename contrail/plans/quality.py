@@ -37,7 +37,7 @@ ROW_COUNTS_SQL = with_cleaned(
 
 
 def run_row_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.row_counts(raw_flights(spark, folder), cleaned_flights(spark, folder))
+    return quality.row_counts_one_pass(raw_flights(spark, folder), airport_dimension(spark, folder))
 
 
 def _violated(cond: str) -> str:

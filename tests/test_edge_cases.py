@@ -176,3 +176,16 @@ def test_delay_label(spark):
 def test_unknown_options_raise(spark, call):
     with pytest.raises(ValueError):
         call(cleaned_rows(spark, [{}]))
+
+
+def test_one_pass_kpis_equal_two_input_kpis(spark, odd):
+    from contrail.operators.quality import row_counts, row_counts_one_pass
+    from contrail.plans.inputs import airport_dimension, cleaned_flights, raw_flights
+
+    raw, dim, cleaned = raw_flights(spark, odd), airport_dimension(spark, odd), cleaned_flights(spark, odd)
+    for bounds in ((None, None), ("2021-03-01", "2021-06-30"), ("2030-01-01", "2030-01-31")):
+        a = rollups.range_kpis(cleaned, raw, *bounds).first()
+        b = rollups.range_kpis_one_pass(raw, dim, *bounds).first()
+        assert a[:4] == b[:4]
+        assert (a[4] is None and b[4] is None) or a[4] == pytest.approx(b[4], rel=1e-12)
+    assert sorted(row_counts(raw, cleaned).collect()) == sorted(row_counts_one_pass(raw, dim).collect())
