@@ -100,17 +100,18 @@ def quarantine_rows(raw: DataFrame) -> DataFrame:
 def unmatched_airports_report(raw: DataFrame, dimension: DataFrame) -> DataFrame:
     """Codes that make cleaning drop flights: (side, code, rows).
 
-    Rows are aggregated per code first (partial aggregation on the map side),
-    so the anti-join only sees one row per distinct airport code.
+    One scan: each kept row emits an (origin, code) and a (dest, code) pair,
+    the pairs are counted with map-side partial aggregation, and only one
+    row per distinct code meets the anti-join against the dimension.
     """
     kept = cleanable(raw)
+    pairs = kept.select(F.explode(F.array(
+        F.struct(F.lit("origin").alias("side"), F.col("Origin").alias("code")),
+        F.struct(F.lit("dest").alias("side"), F.col("Dest").alias("code")),
+    )).alias("p")).select("p.side", "p.code")
+    per_code = pairs.groupBy("side", "code").agg(F.count(F.lit(1)).alias("rows"))
     codes = broadcast_if_small(dimension.select(F.col("IATA").alias("_iata")))
-    sides = []
-    for side, column in (("origin", "Origin"), ("dest", "Dest")):
-        per_code = kept.groupBy(F.col(column).alias("code")).agg(F.count(F.lit(1)).alias("rows"))
-        missing = per_code.join(codes, per_code["code"] == codes["_iata"], "left_anti")
-        sides.append(missing.select(F.lit(side).alias("side"), "code", "rows"))
-    return sides[0].unionByName(sides[1])
+    return per_code.join(codes, per_code["code"] == codes["_iata"], "left_anti").select("side", "code", "rows")
 
 
 def repeated_record_report(raw: DataFrame) -> DataFrame:
