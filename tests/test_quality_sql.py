@@ -37,3 +37,9 @@ def test_dedupe_is_idempotent(spark, odd):
 def test_csv_line_parse_matches_duckdb_sql(spark, request, scale):
     folder = request.getfixturevalue(scale)
     assert_matches_sql(quality.run_ingest_flight_csv_lines(spark, folder), folder, quality.INGEST_FLIGHT_CSV_LINES_SQL)
+
+
+def test_dashboard_refresh_counts_match_duckdb_sql(spark, medium):
+    from contrail.plans import refresh
+
+    assert_matches_sql(refresh.run_refresh_dashboard_inputs(spark, medium), medium, refresh.REFRESH_DASHBOARD_INPUTS_SQL)
