@@ -47,7 +47,9 @@ def test_no_python_in_dashboard_plans(spark, small, query):
 
 
 def test_dedupe_collapses_copies_before_any_shuffle(spark, small):
-    plan = plan_text(quality.run_dedupe_flight_revisions(spark, small))
+    from contrail.operators.revisions import dedupe_flight_revisions
+
+    plan = plan_text(dedupe_flight_revisions(inputs.raw_flights(spark, small)))
     tree = plan.split("\n\n")[0].splitlines()
     exchanges = [i for i, line in enumerate(tree) if "Exchange" in line]
     partial = [i for i, line in enumerate(tree) if "HashAggregate" in line]
