@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.operators.cleaning import check_choice, check_place_column, filter_month_day_box
-from contrail.session import broadcast_if_small
 
 DIRECTIONS = ("Top", "Bottom")
 
