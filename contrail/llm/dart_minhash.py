@@ -22,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contrail.llm.batches import slices
@@ -77,6 +77,12 @@ def weighted_elements(found: np.ndarray) -> np.ndarray:
     return np.where(nth > 0, mixed(found + nth.astype(np.uint64), 77), found)
 
 
+def poisson_steps(mean: float) -> np.ndarray:
+    """Cumulative probabilities of 0, 1, 2, ... events."""
+    n = np.arange(int(mean + 12 * np.sqrt(mean) + 12))
+    return np.cumsum(np.exp(n * np.log(mean) - mean - np.cumsum(np.log(np.maximum(n, 1)))))
+
+
 def dart_signatures(elements: np.ndarray, owner: np.ndarray, weight: np.ndarray) -> np.ndarray:
     """Signatures (rows) of documents that each own some unit-weight elements and weigh ``weight`` in all.
 
@@ -88,8 +94,7 @@ def dart_signatures(elements: np.ndarray, owner: np.ndarray, weight: np.ndarray)
     while len(elements):
         # How many darts fall into this layer of an element's region: Poisson, from the element's hash.
         expected = high - low
-        steps = np.cumsum(np.exp(-expected + np.arange(int(expected + 12 * np.sqrt(expected) + 12)) * np.log(expected)
-                                 - np.cumsum(np.log(np.maximum(np.arange(int(expected + 12 * np.sqrt(expected) + 12)), 1)))))
+        steps = poisson_steps(expected)
         number = np.searchsorted(steps, (mixed(elements, 1000 + layer) >> np.uint64(11)) / 2.0**53)
         hit = np.flatnonzero(number)
         thrown = np.repeat(hit, number[hit])
@@ -164,7 +169,7 @@ def near_duplicate_classes(documents: DataFrame, threshold: float = SIMILARITY)
 
     Returns doc_id bigint, class_id bigint (the smallest doc_id of the class), copies bigint (rows
     with the very same words), key int (hash of the text, which tells apart rows that repeat a
-    doc_id), one row per input row. Null and blank texts are duplicates of nothing: they stay alone.
+    doc_id) and first boolean (whether the document stands for its class), one row per input row. Null and blank texts are duplicates of nothing: they stay alone.
     """
     texts = documents.select(
         F.col("doc_id").cast("bigint").alias("doc"), F.hash(F.coalesce("text", F.lit(""))).alias("key"),
@@ -197,12 +202,26 @@ def near_duplicate_classes(documents: DataFrame, threshold: float = SIMILARITY)
         found = connected_components(links.unionByName(more))
 
     grouped = contents.join(found.withColumnRenamed("node", "content"), "content", "left").select(
-        "content", F.coalesce("component", "content").alias("component"), "copies", F.col("of.doc").alias("doc_id"))
-    classes = grouped.groupBy("component").agg(F.min("doc_id").alias("class_id"))
-    of_content = grouped.join(classes, "component").select("content", "class_id", "copies")
+        "content", F.coalesce("component", "content").alias("component"), "copies", "of")
+    classes = grouped.groupBy("component").agg(F.min("of").alias("first"))
+    of_content = grouped.join(classes, "component").select("content", "first", "copies")
+    alone = F.col("content").isNull()
     return signed.join(of_content, "content", "left").select(
-        F.col("doc").alias("doc_id"), F.when(F.col("content").isNull(), F.col("doc")).otherwise(F.col("class_id")).alias("class_id"),
-        F.coalesce("copies", F.lit(1)).cast("bigint").alias("copies"), "key")
+        F.col("doc").alias("doc_id"), F.when(alone, F.col("doc")).otherwise(F.col("first.doc")).alias("class_id"),
+        F.coalesce("copies", F.lit(1)).cast("bigint").alias("copies"), "key",
+        (alone | F.struct("doc", "key").eqNullSafe(F.col("first"))).alias("first"))
+
+
+def one_of_each_class(documents: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
+    """The documents without near-duplicates: of each class, the one with the smallest doc_id stays.
+
+    Rows that repeat both doc_id and text stay once. Columns are those of the input.
+    """
+    first = near_duplicate_classes(documents, threshold).where("first").select(F.col("doc_id").alias("of_doc"), F.col("key").alias("of_key")).distinct()
+    doc, key = F.col("doc_id").cast("bigint"), F.hash(F.coalesce("text", F.lit("")))
+    kept = documents.join(first, doc.eqNullSafe(F.col("of_doc")) & (key == F.col("of_key")), "left_semi")
+    nth = "nth" + "_" * max(map(len, documents.columns))
+    return kept.withColumn(nth, F.row_number().over(Window.partitionBy(doc, key).orderBy(doc))).where(F.col(nth) == 1).drop(nth)
 
 
 def run_near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:

@@ -151,6 +151,23 @@ def identify_languages(documents: DataFrame, profile: LanguageProfile) -> DataFr
     return texts_of(documents).mapInArrow(predict, "doc_id bigint, lang_pred string, score double, languages map<string,double>")
 
 
+def in_known_languages(documents: DataFrame, profile: LanguageProfile) -> DataFrame:
+    """The documents in which a language was found, with ``lang`` set to the main one; other columns stay.
+
+    Documents without letters go, as their language is ``und``. An empty profile knows no language, so
+    all documents stay as they are.
+    """
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            found = identify([t or "" for t in part.column(part.schema.get_field_index("text")).to_pylist()], profile)
+            at = part.schema.get_field_index("lang")
+            main = pa.array([next(iter(f), None) for f in found], part.schema.field(at).type)
+            yield part.set_column(at, part.schema.field(at), main).filter(pa.array([bool(f) for f in found]))
+
+    return documents.mapInArrow(keep, documents.schema) if profile.languages else documents
+
+
 def held_out(doc_id: str | Column = "doc_id") -> Column:
     """Whether a document is kept out of learning: a quarter of all, by the checksum of its id."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2, F.lit(False))
