@@ -6,8 +6,10 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 #: Characters of text that a task holds at once; a single longer text still goes through whole.
 SLICE_CHARS = 4_000_000
@@ -35,3 +37,25 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
             held += size
         if len(sizes) > start:
             yield batch.slice(start)
+
+
+def squeezed(frame: DataFrame, column: str = "text") -> DataFrame:
+    """The frame with a text column as compressed UTF-8, to shuffle whole texts at half their size; see loosened."""
+    schema = StructType([StructField(f.name, BinaryType()) if f.name == column else f for f in frame.schema])
+
+    def squeeze(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        press = zstandard.ZstdCompressor(level=3)
+        for part in slices(batches, column):
+            at = part.schema.get_field_index(column)
+            small = [None if t is None else press.compress(t.encode()) for t in part.column(at).to_pylist()]
+            yield part.set_column(at, pa.field(column, pa.binary()), pa.array(small, pa.binary()))
+
+    return frame.mapInArrow(squeeze, schema)
+
+
+def loosened(column: pa.Array) -> Iterator[bytes | None]:
+    """The UTF-8 texts of a squeezed column, one at a time."""
+    expand = zstandard.ZstdDecompressor()
+    for value in column:
+        raw = value.as_py()
+        yield None if raw is None else expand.decompress(raw)

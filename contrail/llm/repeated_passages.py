@@ -27,12 +27,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm.batches import slices, texts_of
+from contrail.llm.batches import loosened, slices, squeezed, texts_of
 from contrail.session import materialize
 
 #: Bytes of a string that counts as a passage, and of the strings that the rolling hash covers.
 LENGTH, GRAM = 100, 24
 WINDOW = LENGTH - GRAM + 1
+SIDE = (LENGTH - GRAM) // 2
+#: Different phrases with one trigger that a task sends on before it reports them as many.
+CROWD = 8
 #: Bytes hashed at once; longer texts are parsed in steps.
 STEP = 4_000_000
 #: Phrases or strings that a task combines before it sends them on.
@@ -42,8 +45,8 @@ PLACE_BITS = np.uint64(23)
 
 #: A phrase or a string: its hashes, its place in the corpus, how many strings it stands for, what is known of it.
 ENTRY = np.dtype([("trigger", "<u8"), ("content", "<u8"), ("doc", "<i8"), ("key", "<i4"), ("start", "<i4"), ("count", "<i4"), ("known", "u1")])
-OPEN, REPEATED, SHARED, WITNESS = range(4)
-SPANS = "doc bigint, key int, start int, count int, shared boolean"
+OPEN, REPEATED, SHARED, CROWDED, WITNESS = range(5)
+SPANS = "doc bigint, key int, start int, count int, known int, trigger bigint"
 
 
 def _mix(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -90,16 +93,21 @@ def parse(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     stop = np.flatnonzero(~whole | new)
     count = stop[np.searchsorted(stop, first, side="right")] - first
     last = first + count - 1 + LENGTH - 64
-    content = _mix(_mix(h64[first], h64[(first + last) // 2]), h64[last] + count.astype(np.uint64))
-    return first, count, gram[trigger[first]], content
+    content = _mix(_mix(h64[first], h64[(first + last) // 2]), h64[last] + count.astype(np.uint64)) >> np.uint64(16)
+    # Any string holds SIDE bytes before its trigger or after it: a byte of a hash of either goes on top.
+    at = trigger[first]
+    for shift, side in ((56, at - SIDE), (48, at)):
+        around = _mix(gram[np.maximum(side, 0)], gram[np.minimum(np.maximum(side, 0) + SIDE, len(gram) - 1)])
+        content |= (around >> np.uint64(56)) << np.uint64(shift)
+    return first, count, gram[at], content
 
 
 def _pieces(part: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Texts as joined bytes of about STEP at most: data, ends, doc, key and the offset of each in its text."""
     data, ends, rows, held = [], [], [], 0
     pack = lambda: (np.frombuffer(b"".join(data), dtype=np.uint8), np.array(ends), *np.array(rows, dtype=np.int64).T)
-    for doc, key, text in zip(*(part.column(i).to_pylist() for i in range(3)), strict=True):
-        raw = text.encode()
+    for doc, key, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), part.column(2), strict=True):
+        raw = text.as_buffer().to_pybytes()
         for start in range(0, max(1, len(raw) - LENGTH + 1), STEP):
             piece = raw[start : start + STEP + LENGTH - 1]
             if len(piece) < LENGTH:
@@ -115,12 +123,13 @@ def _pieces(part: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.n
         yield pack()
 
 
-def settle(entries: np.ndarray) -> None:
+def settle(entries: np.ndarray, last: bool) -> None:
     """Note on the entries what they show of each other.
 
-    Of equal ones (trigger and content), all but the first in the corpus are REPEATED. The first
-    ones are SHARED if another content, or a WITNESS of one, has the same trigger. Rows that stand
-    for the same place in the corpus don't repeat each other.
+    Of equal ones (trigger and content), all but the first in the corpus are REPEATED. The others
+    are CROWDED if their trigger has a crowd of contents, or a WITNESS of one; on the last call they
+    are SHARED if another content agrees on either side of the trigger. Rows that stand for the same
+    place in the corpus don't repeat each other.
     """
     order = np.argsort(entries["trigger"], kind="stable")
     same = np.diff(entries["trigger"][order]) == 0
@@ -130,15 +139,23 @@ def settle(entries: np.ndarray) -> None:
     group = entries[order]
     by = np.lexsort([group[c] for c in ("start", "key", "doc", "content", "trigger")])
     order, group = order[by], group[by]
-    changed = lambda *columns: np.insert(np.logical_or.reduce([group[c][1:] != group[c][:-1] for c in columns]), 0, True)
-    begin = lambda new: np.maximum.accumulate(np.where(new, np.arange(len(group)), 0))
-    first = group[begin(changed("trigger", "content"))]
-    known = group["known"]
-    later = np.logical_or.reduce([group[c] != first[c] for c in ("doc", "key", "start")]) & (known == OPEN)
-    starts = np.flatnonzero(changed("trigger"))
-    several = (np.maximum.reduceat(group["content"], starts) != np.minimum.reduceat(group["content"], starts)) | (np.maximum.reduceat(known, starts) == WITNESS)
-    shared = np.repeat(several, np.diff(np.append(starts, len(group)))) & (known == OPEN)
-    entries["known"][order] = np.where(later, REPEATED, np.where(shared, SHARED, known))
+    trigger, content, known = group["trigger"], group["content"], group["known"]
+    new_trigger = np.insert(trigger[1:] != trigger[:-1], 0, True)
+    new = new_trigger | np.insert(content[1:] != content[:-1], 0, True)
+    first = group[np.maximum.accumulate(np.where(new, np.arange(len(group)), 0))]
+    later = np.logical_or.reduce([group[c] != first[c] for c in ("doc", "key", "start")])
+    starts = np.flatnonzero(new_trigger)
+    crowded = (np.add.reduceat(new, starts, dtype=np.int64) > CROWD) | (np.maximum.reduceat(known, starts) == WITNESS)
+    crowded = np.repeat(crowded, np.diff(np.append(starts, len(group))))
+    shared = np.zeros(len(group), dtype=bool)
+    for shift in (56, 48) if last else ():
+        side = (content >> np.uint64(shift)) & np.uint64(255)
+        by = np.lexsort((content, side, trigger))
+        starts = np.flatnonzero(np.insert((np.diff(trigger[by]) != 0) | (np.diff(side[by]) != 0), 0, True))
+        ends = np.append(starts[1:], len(by))
+        differ = content[by][starts] != content[by][ends - 1]
+        shared[by] |= np.repeat(differ, ends - starts)
+    entries["known"][order] = np.where(known != OPEN, known, np.select([later, crowded, shared], [REPEATED, CROWDED, SHARED], OPEN))
 
 
 def _runs(entries: np.ndarray) -> np.ndarray:
@@ -152,19 +169,19 @@ def _runs(entries: np.ndarray) -> np.ndarray:
     return runs
 
 
-def _to_send(held: list[np.ndarray], parts: int) -> pa.RecordBatch:
+def _to_send(held: list[np.ndarray], parts: int, owner_by: str) -> pa.RecordBatch:
     """Combine a task's entries; one row for each part that has to see some of them.
 
-    Open entries go to the part that owns their trigger. Settled ones are only passed on, spread by document.
+    Open entries go to the part that owns their ``owner_by``. Settled ones are only passed on, spread by document.
     """
     entries = np.concatenate(held)
-    settle(entries)
+    settle(entries, last=False)
     known = entries["known"]
-    shared = entries[known == SHARED]
-    witnesses = shared[np.unique(shared["trigger"], return_index=True)[1]]
+    crowded = entries[known == CROWDED]
+    witnesses = crowded[np.unique(crowded["trigger"], return_index=True)[1]]
     witnesses["known"] = WITNESS
-    entries = np.concatenate([entries[known == OPEN], witnesses, shared, _runs(entries[known == REPEATED])])
-    by = np.where(np.isin(entries["known"], (OPEN, WITNESS)), entries["trigger"], entries["doc"].astype(np.uint64))
+    entries = np.concatenate([entries[known == OPEN], witnesses, crowded, _runs(entries[known == REPEATED])])
+    by = np.where(np.isin(entries["known"], (OPEN, WITNESS)), entries[owner_by], entries["doc"].astype(np.uint64))
     owner = (by % np.uint64(parts)).astype(np.int32)
     order = np.argsort(owner, kind="stable")
     entries, owner = entries[order], owner[order]
@@ -183,15 +200,16 @@ def _received(block: bytes) -> np.ndarray:
 
 
 def _settled(table: pa.Table) -> pa.Table:
-    """Spans that one part finds repeated or shared."""
+    """Spans that one part finds repeated, or shared with other phrases."""
     entries = np.concatenate([_received(b) for b in table.column("entries").to_pylist()])
-    settle(entries)
+    settle(entries, last=True)
     known = entries["known"]
-    out = np.concatenate([entries[known == SHARED], _runs(entries[known == REPEATED])])
-    return pa.table({"doc": out["doc"], "key": out["key"], "start": out["start"], "count": out["count"], "shared": out["known"] == SHARED})
+    out = np.concatenate([entries[np.isin(known, (SHARED, CROWDED))], _runs(entries[known == REPEATED])])
+    columns = {c: out[c] for c in ("doc", "key", "start", "count")}
+    return pa.table(columns | {"known": out["known"].astype(np.int32), "trigger": out["trigger"].view(np.int64)})
 
 
-def _combined(entries_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]], texts: DataFrame, parts: int) -> DataFrame:
+def _combined(entries_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]], texts: DataFrame, parts: int, owner_by: str) -> DataFrame:
     """Bring equal entries of all texts together; see SPANS for the result."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,10 +219,10 @@ def _combined(entries_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]], text
                 held.append(entries)
                 size += len(entries)
                 if size >= HELD:
-                    yield _to_send(held, parts)
+                    yield _to_send(held, parts, owner_by)
                     held, size = [], 0
         if size:
-            yield _to_send(held, parts)
+            yield _to_send(held, parts, owner_by)
 
     return texts.mapInArrow(send, "part int, entries binary").groupBy("part").applyInArrow(_settled, SPANS)
 
@@ -221,17 +239,32 @@ def _phrases(part: pa.RecordBatch) -> Iterator[np.ndarray]:
 
 
 def _strings(part: pa.RecordBatch) -> Iterator[np.ndarray]:
-    """Every string of the phrases named in ``spans``, as an entry of its own."""
-    for doc, key, text, spans in zip(*(part.column(i) for i in range(4)), strict=True):
-        raw = np.frombuffer(text.as_py().encode(), dtype=np.uint8)
-        spans = np.array([(s["start"], s["count"]) for s in spans.as_py()])
-        at = np.unique(np.concatenate([np.arange(start, start + count) for start, count in spans]))
-        entries = np.zeros(len(at), dtype=ENTRY)
-        for low in range(0, len(at), STEP):
-            own = at[low : low + STEP]
-            h64 = _hashes(raw[own[0] : own[-1] + LENGTH])[1]
-            entries["trigger"][low : low + STEP] = string_hashes(h64, own - own[0])
-        entries["doc"], entries["key"], entries["start"], entries["count"] = doc.as_py(), key.as_py(), at, 1
+    """Every string of the phrases named in ``spans``, as an entry of its own.
+
+    Equal strings have the same trigger, so its owner compares them, and what a phrase sends stays
+    together. Strings of crowded triggers are dealt one by one instead.
+    """
+    for doc, key, text, spans in zip(part.column(0), part.column(1), loosened(part.column(2)), part.column(3), strict=True):
+        raw = np.frombuffer(text, dtype=np.uint8)
+        found = []
+        for span in sorted(spans.as_py(), key=lambda s: s["start"]):
+            start, count = span["start"], span["count"]
+            entries = np.zeros(count, dtype=ENTRY)
+            entries["start"] = np.arange(start, start + count)
+            entries["content"] = np.int64(span["trigger"]).astype(np.uint64)
+            entries["known"] = span["known"]
+            found.append(entries)
+        entries = np.concatenate(found)
+        at = entries["start"]
+        low = 0
+        while low < len(at):
+            high = int(np.searchsorted(at, int(at[low]) + STEP))
+            own = at[low:high]
+            entries["trigger"][low:high] = string_hashes(_hashes(raw[own[0] : own[-1] + LENGTH])[1], own - own[0])
+            low = high
+        alone = entries["known"] == CROWDED
+        entries["content"][alone] = entries["trigger"][alone]
+        entries["doc"], entries["key"], entries["count"], entries["known"] = doc.as_py(), key.as_py(), 1, OPEN
         yield entries
 
 
@@ -239,29 +272,30 @@ def with_repeats(documents: DataFrame, name: str) -> DataFrame:
     """The documents with the runs of strings that also start earlier, as column ``name``.
 
     The column holds an array of (start, count): places of bytes in the UTF-8 text and number of
-    strings; null where nothing is repeated. Documents come in the order of doc_id, null first;
-    rows of the same doc_id are ordered by a hash of their text, and rows that agree in both count
-    as one document. Null texts are empty.
+    strings; null where nothing is repeated. The column text comes squeezed. Documents come in the
+    order of doc_id, null first; rows of the same doc_id are ordered by a hash of their text, and rows
+    that agree in both count as one document. Null texts are empty.
     """
     spark = documents.sparkSession
     parts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     doc = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID)).alias("doc")
-    text = F.coalesce(F.col("text"), F.lit(""))
-    texts = documents.select(doc, F.hash(text).alias("key"), text.alias("text"))
-    grouped = lambda spans: spans.groupBy("doc", "key").agg(F.collect_list(F.struct("start", "count")).alias("spans"))
-
-    phrases = materialize(_combined(_phrases, texts, parts), "phrases")
-    unclear = texts.join(grouped(phrases.where("shared")), ["doc", "key"])
-    strings = _combined(_strings, unclear, parts)
-    repeats = grouped(phrases.where("not shared").unionByName(strings))
-    repeats = repeats.toDF(*(f"{name}_{c}" for c in repeats.columns))
-    joined = documents.join(repeats, (doc == F.col(f"{name}_doc")) & (F.hash(text) == F.col(f"{name}_key")), "left")
-    return joined.select(*documents.columns, F.col(f"{name}_spans").alias(name))
-
-
-def cut(text: str | None, runs: list[dict] | None) -> tuple[bytes, list[tuple[int, int]]]:
+    text = F.coalesce(F.col("text"), F.lit("")).alias("text")
+    unique = documents.groupBy(doc).count().where("count > 1").isEmpty()
+    key = (F.lit(0) if unique else F.hash(text)).alias("key")  # a constant takes no room in the shuffles
+    texts = documents.select(doc, key, text)
+    grouped = lambda spans, *columns: spans.groupBy("doc", "key").agg(F.collect_list(F.struct("start", "count", *columns)).alias("spans"))
+
+    phrases = materialize(_combined(_phrases, texts, parts, "trigger"), "phrases")
+    repeated = F.col("known") == REPEATED
+    unclear = squeezed(texts).join(grouped(phrases.where(~repeated), "known", "trigger"), ["doc", "key"])
+    strings = _combined(_strings, unclear, parts, "content").where(repeated)
+    repeats = grouped(phrases.where(repeated).unionByName(strings)).toDF(f"{name}_doc", f"{name}_key", name)
+    marked = squeezed(documents.select("*", doc.alias(f"{name}_doc"), key.alias(f"{name}_key")))
+    return marked.join(repeats, [f"{name}_doc", f"{name}_key"], "left").select(*documents.columns, name)
+
+
+def cut(raw: bytes, runs: list[dict] | None) -> tuple[bytes, list[tuple[int, int]]]:
     """The bytes that stay, and the maximal runs of removed bytes as (start, end)."""
-    raw = (text or "").encode()
     removed: list[tuple[int, int]] = []
     for start, end in sorted((r["start"], r["start"] + r["count"] - 1 + LENGTH) for r in runs or []):
         if removed and start <= removed[-1][1]:
@@ -282,8 +316,7 @@ def removed_repeats(documents: DataFrame) -> DataFrame:
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            texts = part.column(1).to_pylist()
-            kept, removed = zip(*map(cut, texts, part.column(2).to_pylist()), strict=True)
+            kept, removed = zip(*map(cut, loosened(part.column(1)), part.column(2).to_pylist()), strict=True)
             sizes = [len(k) + sum(b - a for a, b in r) for k, r in zip(kept, removed, strict=True)]
             spans = [[{"start": a, "end": b} for a, b in r] for r in removed]
             yield pa.record_batch([part.column(0), pa.array(sizes, pa.int64()), pa.array(spans, kind), pa.array(kept, pa.binary())],
@@ -303,8 +336,9 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             at = part.schema.get_field_index("text")
-            texts = [t and cut(t, r)[0].decode(errors="ignore") for t, r in zip(part.column(at).to_pylist(), part.column(part.num_columns - 1).to_pylist(), strict=True)]
-            part = part.set_column(at, part.schema.field(at), pa.array(texts, part.schema.field(at).type))
+            texts = [None if t is None else cut(t, r)[0].decode(errors="ignore")
+                     for t, r in zip(loosened(part.column(at)), part.column(part.num_columns - 1).to_pylist(), strict=True)]
+            part = part.set_column(at, pa.field("text", pa.string()), pa.array(texts, pa.string()))
             yield part.select(range(part.num_columns - 1))
 
     return marked.mapInArrow(remove, documents.schema)
