@@ -47,15 +47,20 @@ def class_balance(df: DataFrame, label: str = "label") -> DataFrame:
     ).withColumn("ratio", F.try_divide(F.col("ones").cast("double"), F.nullif(F.col("zeros"), F.lit(0))))
 
 
-def balance_classes(train: DataFrame, seed: int = 42, label: str = "label") -> DataFrame:
+def balance_classes(
+    train: DataFrame, seed: int = 42, label: str = "label", columns: list[str] | None = None
+) -> DataFrame:
     """Keep every row of the smaller class and each larger-class row with
-    probability smaller / larger.  Equal class sizes drop nothing."""
+    probability smaller / larger.  Equal class sizes drop nothing.
+
+    The draw hashes ``columns`` (all by default); name them where columns
+    were added that must not change which rows are kept."""
     ones, zeros = class_counts(train, label)
     if ones == zeros:
         return train
     larger = 1 if ones > zeros else 0
     rate = min(ones, zeros) / max(ones, zeros)
-    keep = (F.col(label) != larger) | (uniform_draw(train, seed, BALANCE_SALT) < F.lit(rate))
+    keep = (F.col(label) != larger) | (uniform_draw(train, seed, BALANCE_SALT, columns) < F.lit(rate))
     return train.where(keep)
 
 

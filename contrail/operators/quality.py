@@ -60,15 +60,16 @@ def _any(conditions: list[Column]) -> Column:
 def validation_rules(raw: DataFrame) -> dict[str, Column]:
     """The feed's encoding rules, as named boolean 'violated' expressions."""
     d = F.col("FlightDate")
-    flag = lambda delay, minutes: F.when(F.col(delay) >= 15, F.lit(1.0)).otherwise(F.lit(0.0)) != F.col(minutes)
+    # greatest() skips NULL, so a missing delay has to be ruled out first.
+    clamped = lambda delay, minutes: F.col(delay).isNotNull() & (F.col(minutes) != F.greatest(F.col(delay), F.lit(0.0)))
+    flag = lambda delay, late: F.col(late) != (F.col(delay) >= 15).cast("double")
     return {
         "date_parts": _any([
             F.col("Year") != F.year(d), F.col("Quarter") != F.quarter(d), F.col("Month") != F.month(d),
             F.col("DayofMonth") != F.dayofmonth(d), F.col("DayOfWeek") != F.weekday(d) + 1,
         ]),
         "clamped_delay": _any([
-            F.col("DepDelayMinutes") != F.greatest(F.col("DepDelay"), F.lit(0.0)),
-            F.col("ArrDelayMinutes") != F.greatest(F.col("ArrDelay"), F.lit(0.0)),
+            clamped("DepDelay", "DepDelayMinutes"), clamped("ArrDelay", "ArrDelayMinutes"),
         ]),
         "del15_flag": _any([flag("DepDelay", "DepDel15"), flag("ArrDelay", "ArrDel15")]),
         "clock_range": _any(
@@ -88,6 +89,14 @@ def raw_flight_validation(raw: DataFrame) -> DataFrame:
     return counts.selectExpr(f"stack({len(rules)}, {pairs}) AS (rule, violations)")
 
 
+def violations_by_rule(quarantine: DataFrame) -> DataFrame:
+    """The same counts as ``raw_flight_validation``, from the rows of ``quarantine_rows``."""
+    names = list(validation_rules(quarantine))
+    count = lambda name: F.count_if(F.array_contains("broken_rules", name)).cast("long").alias(name)
+    pairs = ", ".join(f"'{k}', `{k}`" for k in names)
+    return quarantine.agg(*map(count, names)).selectExpr(f"stack({len(names)}, {pairs}) AS (rule, violations)")
+
+
 def quarantine_rows(raw: DataFrame) -> DataFrame:
     """Rows breaking any rule, with the array of rules each one breaks."""
     rules = validation_rules(raw)

@@ -338,7 +338,9 @@ RANGE_KPIS_FROM_ROLLUPS_SQL = RANGE_KPIS_SQL
 def run_range_kpis_from_rollups(spark: SparkSession, folder: str) -> DataFrame:
     cleaned = cleaned_flights(spark, folder)
     raw = raw_flights(spark, folder)
-    return rollups.range_kpis_from_rollups(rollups.daily_delay_rollup(cleaned), rollups.daily_disruption_rollup(raw))
+    delays = materialize(rollups.daily_delay_rollup(cleaned), "daily-delays")
+    disruptions = materialize(rollups.daily_disruption_rollup(raw), "daily-disruptions")
+    return rollups.range_kpis_from_rollups(delays, disruptions)
 
 
 # -------------------------------------------------------- per-row columns

@@ -17,7 +17,7 @@ from contrail.ml import features as feat
 from contrail.ml import metrics, models, sampling, tuning
 from contrail.ml.correlation import correlation_matrix
 from contrail.plans.inputs import cleaned_flights
-from contrail.schema import CLEANED_SCHEMA
+from contrail.plans.refresh import store_cleaned_for_serving
 from contrail.session import materialize, work_dir
 from contrail.sources import csv_files
 
@@ -102,7 +102,8 @@ def classifier_data(cleaned: DataFrame, seed: int = 42) -> ClassifierData:
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
     encoders = feat.classifier_feature_pipeline().fit(train)
-    balanced = sampling.balance_classes(train, seed=seed)
+    drawn_by = [c for c in train.columns if c != "split"]
+    balanced = sampling.balance_classes(train, seed=seed, columns=drawn_by)
     return ClassifierData(encoders, encoders.transform(train), encoders.transform(balanced), encoders.transform(test))
 
 
@@ -236,14 +237,6 @@ def run_tune_forest_regression(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------ whole jobs
 
 
-def store_cleaned_table(spark: SparkSession, cleaned: DataFrame, base: str) -> tuple[str, str]:
-    """Write the cleaned table as headed CSV plus its JSON schema."""
-    table, schema = f"{base}/cleaned", f"{base}/cleaned_schema.json"
-    csv_files.write_csv(cleaned, table)
-    csv_files.store_schema(spark, CLEANED_SCHEMA, schema)
-    return table, schema
-
-
 def classification_job(
     spark: SparkSession, cleaned_path: str, schema_path: str, output: str, fraction: float = 0.1,
     grid: dict | None = None, folds: int = 5,
@@ -261,7 +254,7 @@ def classification_job(
     cleaned = csv_files.read_csv_typed(spark, cleaned_path, schema)
     sample = sampling.sample_rows(cleaned, fraction, 42)
     data = classifier_data(sample)
-    train_rows = sampling.shuffle_rows(data.balanced, seed=42)
+    train_rows = materialize(sampling.shuffle_rows(data.balanced, seed=42), "training-rows")
     tuning.tune_classifier(spark, train_rows, grid=grid, folds=folds)
     forest = models.delay_forest().fit(train_rows)
     whole = PipelineModel(stages=[*data.encoders.stages, forest])
@@ -274,7 +267,7 @@ def classification_job(
 
 def run_train_delay_classifier(spark: SparkSession, folder: str) -> DataFrame:
     base = work_dir(spark, "classification")
-    table, schema = store_cleaned_table(spark, cleaned_flights(spark, folder), base)
+    table, schema = store_cleaned_for_serving(spark, cleaned_flights(spark, folder), base)
     return classification_job(spark, table, schema, f"{base}/output")
 
 

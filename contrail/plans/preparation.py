@@ -10,11 +10,14 @@ overwritten.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from contrail.operators.cleaning import prepare_flights
-from contrail.schema import CLEANED_SCHEMA
+from contrail.schema import CLEANED_SCHEMA, CSV_COLUMNS
+from contrail.session import materialize
 from contrail.sources import csv_files
+from contrail.sources.csv_lines import FIELD_COUNT, ingest_flight_csv_lines, split_fields
 
 
 def first_file(spark: SparkSession, folder: str, pattern: str = "*.csv") -> str:
@@ -25,20 +28,34 @@ def first_file(spark: SparkSession, folder: str, pattern: str = "*.csv") -> str:
     return min(files)
 
 
+def read_lines(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
+    """Every line of the raw files (source_file, line_number, line).
+
+    Text files carry no line numbers; 0 stands for all, and headers fail the type rules.
+    """
+    text = spark.read.option("pathGlobFilter", pattern).text(folder)
+    return text.select(F.col("_metadata.file_path").alias("source_file"), F.lit(0).cast("long").alias("line_number"), F.col("value").alias("line"))
+
+
 def capture_schema_from_first_file(spark: SparkSession, folder: str, schema_path: str, pattern: str = "*.csv") -> T.StructType:
     """Infer the schema of the first raw file and store it as JSON."""
-    inferred = csv_files.read_csv_inferred(spark, first_file(spark, folder, pattern)).schema
-    # A trailing comma in the feed yields a nameless last column; drop it.
-    fields = [f for f in inferred.fields if f.name and not f.name.startswith("_c")]
-    schema = T.StructType(fields)
+    header = spark.read.text(first_file(spark, folder, pattern)).first()[0]
+    schema = csv_files.capture_raw_schema(read_lines(spark, folder, pattern), header)
     csv_files.store_schema(spark, schema, schema_path)
     return schema
 
 
 def read_raw_folder(spark: SparkSession, folder: str, schema_path: str, pattern: str = "*.csv") -> DataFrame:
-    """Every raw file of the folder under the stored schema, bound by position."""
+    """The valid lines of every raw file under the stored schema, bound by position.
+
+    The comma that ends each line of the feed may be missing.
+    """
     schema = csv_files.load_schema(spark, schema_path)
-    return csv_files.read_csv_typed(spark, folder, schema, pathGlobFilter=pattern)
+    line = F.col("line")
+    whole = F.when(F.size(split_fields(line)) == FIELD_COUNT - 1, F.concat(line, F.lit(","))).otherwise(line)
+    # Stored, so that cleaning's filters don't parse each line again for every column.
+    raw = materialize(ingest_flight_csv_lines(read_lines(spark, folder, pattern).withColumn("line", whole)), "parsed-lines")
+    return raw.select(*(F.col(at).cast(f.dataType).alias(f.name) for at, f in zip(CSV_COLUMNS, schema.fields)))
 
 
 def preparation_job(

@@ -51,10 +51,9 @@ _RULES_SQL = {
         "Year <> year(FlightDate)", "Quarter <> quarter(FlightDate)", "Month <> month(FlightDate)",
         "DayofMonth <> day(FlightDate)", "DayOfWeek <> isodow(FlightDate)"]),
     "clamped_delay": " OR ".join(_violated(c) for c in [
-        "DepDelayMinutes <> greatest(DepDelay, 0.0)", "ArrDelayMinutes <> greatest(ArrDelay, 0.0)"]),
+        f"{c} IS NOT NULL AND {c}Minutes <> greatest({c}, 0.0)" for c in ("DepDelay", "ArrDelay")]),
     "del15_flag": " OR ".join(_violated(c) for c in [
-        "DepDel15 <> CASE WHEN DepDelay >= 15 THEN 1.0 ELSE 0.0 END",
-        "ArrDel15 <> CASE WHEN ArrDelay >= 15 THEN 1.0 ELSE 0.0 END"]),
+        f"{c}Delay IS NOT NULL AND {c}Del15 <> CASE WHEN {c}Delay >= 15 THEN 1.0 ELSE 0.0 END" for c in ("Dep", "Arr")]),
     "clock_range": " OR ".join(_violated(f"({c} < 0 OR {c} > 2400 OR {c} % 100 >= 60)") for c in _CLOCKS),
     "flag_values": " OR ".join(_violated(f"{c} NOT IN (0.0, 1.0)") for c in ("Cancelled", "Diverted")),
     "cancelled_with_arrival": _violated("Cancelled = 1.0 AND ArrTime IS NOT NULL"),
@@ -69,9 +68,7 @@ RAW_FLIGHT_VALIDATION_SQL = " UNION ALL ".join(
 
 def run_raw_flight_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Violations per rule; rows breaking any rule go to a quarantine table."""
-    raw = raw_flights(spark, folder)
-    quality.quarantine_rows(raw).write.mode("errorifexists").parquet(f"{work_dir(spark, 'validation')}/quarantine")
-    return quality.raw_flight_validation(raw)
+    return quality.violations_by_rule(materialize(quality.quarantine_rows(raw_flights(spark, folder)), "quarantine"))
 
 
 _COMPLETE_SQL = " AND ".join(
@@ -140,9 +137,13 @@ def run_dedupe_flight_revisions(spark: SparkSession, folder: str) -> DataFrame:
 def _ingest_sql() -> str:
     from contrail.schema import CSV_COLUMNS
     from contrail.sources.csv_lines import (
-        DATE_PATTERN, DECIMAL_PATTERN, FIELD_KINDS, FIELD_PATTERN, INTEGER_PATTERN, LINE_PATTERN,
+        DATE_PATTERN, DECIMAL_PATTERN, FIELD_COUNT, FIELD_KINDS, INTEGER_PATTERN,
     )
 
+    # DuckDB's engine has no possessive repeats and needs none.
+    field = '"(?:[^"]|"")*"|[^,"]*'
+    whole_line = f"^(?:{field})(?:,(?:{field})){{{FIELD_COUNT - 1}}}$"
+
     def lit(text: str) -> str:
         return "'" + text.replace("'", "''") + "'"
 
@@ -166,8 +167,8 @@ def _ingest_sql() -> str:
     )
     return (
         "WITH l AS (SELECT source_file, line_number, "
-        f"regexp_extract_all(',' || line, {lit(',(' + FIELD_PATTERN + ')')}, 1) AS fs FROM ontime_csv_lines "
-        f"WHERE line_number > 1 AND regexp_matches(line, {lit(LINE_PATTERN)})), "
+        f"regexp_extract_all(',' || line, {lit(',(' + field + ')')}, 1) AS fs FROM ontime_csv_lines "
+        f"WHERE line_number > 1 AND regexp_matches(line, {lit(whole_line)})), "
         f"t AS (SELECT source_file, line_number, fs[46] AS last_field, {unquote} AS ts FROM l) "
         "SELECT " + ", ".join(casts) + ", source_file, CAST(line_number AS BIGINT) AS line_number FROM t "
         "WHERE last_field = '' AND " + " AND ".join(checks)
@@ -194,7 +195,7 @@ def run_capture_raw_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Infer the raw schema from the first landing file, store it as JSON,
     load it back and list its fields as (position, name, type)."""
     base = work_dir(spark, "raw-schema")
-    schema = csv_files.capture_raw_schema(read_csv_lines(spark, folder), f"{base}/first_file")
+    schema = csv_files.capture_raw_schema(read_csv_lines(spark, folder))
     csv_files.store_schema(spark, schema, f"{base}/schema.json")
     stored = csv_files.load_schema(spark, f"{base}/schema.json")
     rows = csv_files.schema_fields(stored)

@@ -20,8 +20,9 @@ from pyspark.sql import types as T
 
 from contrail.schema import CSV_COLUMNS, RAW_TYPES
 
-# One CSV field: wholly quoted (with "" for a quote inside) or bare.
-FIELD_PATTERN = '"(?:[^"]|"")*"|[^,"]*'
+# One CSV field: wholly quoted (with "" for a quote inside) or bare.  The
+# possessive repeats never backtrack, so fields of any length take little stack.
+FIELD_PATTERN = '"[^"]*+(?:""[^"]*+)*+"|[^,"]*+'
 FIELD_COUNT = 46
 LINE_PATTERN = f"^(?:{FIELD_PATTERN})(?:,(?:{FIELD_PATTERN})){{{FIELD_COUNT - 1}}}$"
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
@@ -48,14 +49,14 @@ def _kind(dtype: T.DataType) -> str:
 FIELD_KINDS = [_kind(RAW_TYPES[c]) for c in CSV_COLUMNS] + ["string"]
 
 
-def _content(field: Column) -> Column:
+def field_content(field: Column) -> Column:
     """Field content: quoted text loses its outer quotes and un-doubles inner
     ones; an empty bare field is NULL."""
     inner = F.regexp_replace(F.substring(field, F.lit(2), F.length(field) - 2), '""', '"')
     return F.when(field.startswith('"'), inner).when(field == "", F.lit(None).cast("string")).otherwise(field)
 
 
-def _converts(text: Column, kind: Column) -> Column:
+def converts(text: Column, kind: Column) -> Column:
     """True when the content is NULL or converts to the field's type."""
     return text.isNull() | (
         F.when(kind == "int", text.rlike(INTEGER_PATTERN) & text.try_cast("int").isNotNull())
@@ -85,9 +86,9 @@ def parse_csv_lines(lines: DataFrame) -> DataFrame:
     fields = split_fields(F.col("line"))
     shaped = F.col("line").rlike(LINE_PATTERN) & (F.element_at(fields, FIELD_COUNT) == "")
     kinds = F.array(*[F.lit(k) for k in FIELD_KINDS])
-    staged = lines.withColumn("_texts", F.when(shaped, F.transform(fields, _content)))
+    staged = lines.withColumn("_texts", F.when(shaped, F.transform(fields, field_content)))
     staged = staged.withColumn(
-        "_converts", F.forall(F.zip_with(F.col("_texts"), kinds, _converts), lambda ok: ok)
+        "_converts", F.forall(F.zip_with(F.col("_texts"), kinds, converts), lambda ok: ok)
     )
     reason = (
         F.when(F.col("line_number") == 1, F.lit("header"))
