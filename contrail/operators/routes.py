@@ -90,6 +90,14 @@ def route_weight(query: str) -> Column:
     return F.coalesce(F.when(F.isnan(w), None).otherwise(w), F.lit(0.0))
 
 
+def _with_markers(routes: DataFrame, query: str, place: str, key: str) -> DataFrame:
+    """Add the label (destination and measure), the weight and the marker size."""
+    measure_text = F.format_number(F.col(query).cast("double"), 0 if query == "NumFlights" else 2)
+    out = routes.withColumn("label", F.concat(F.col(place), F.lit(": "), measure_text))
+    out = out.withColumn("weight", route_weight(query))
+    return out.withColumn("size", F.col("weight") * 20 + 1).orderBy(*_route_order(query, key))
+
+
 def route_map_view(
     df: DataFrame, dimension: DataFrame, origin: str | None = None, from_date=None, to_date=None,
     query: str = "NumFlights",
@@ -101,7 +109,18 @@ def route_map_view(
     d = names.select(F.col("IATA").alias("_d"), F.col("AIRPORT").alias("DEST_AIRPORT_FULL_NAME"))
     out = routes.join(o, routes["Origin"] == o["_o"], "inner").drop("_o")
     out = out.join(d, out["Dest"] == d["_d"], "inner").drop("_d")
-    measure_text = F.format_number(F.col(query).cast("double"), 0 if query == "NumFlights" else 2)
-    out = out.withColumn("label", F.concat(F.col("DEST_AIRPORT_FULL_NAME"), F.lit(": "), measure_text))
-    out = out.withColumn("weight", route_weight(query))
-    return out.withColumn("size", F.col("weight") * 20 + 1).orderBy(*_route_order(query, "Dest"))
+    return _with_markers(out, query, "DEST_AIRPORT_FULL_NAME", "Dest")
+
+
+def state_route_map_view(
+    df: DataFrame, states: DataFrame, origin: str | None = None, from_date=None, to_date=None,
+    query: str = "NumFlights",
+) -> DataFrame:
+    """state_routes rows with state names, a label, a weight and a marker size."""
+    routes = state_routes(df, origin, from_date, to_date, query)
+    names = broadcast_if_small(states.select("Abbreviation", "State"))
+    for end in ("ORIGIN", "DEST"):
+        own = names.select(F.col("Abbreviation").alias(f"{end}_STATE"), F.col("State").alias(f"{end}_STATE_FULL_NAME"))
+        routes = routes.join(own, f"{end}_STATE")
+    columns = ["ORIGIN_STATE", "DEST_STATE", *COORDINATES, *ROUTE_QUERIES, "ORIGIN_STATE_FULL_NAME", "DEST_STATE_FULL_NAME"]
+    return _with_markers(routes.select(*columns), query, "DEST_STATE_FULL_NAME", "DEST_STATE")

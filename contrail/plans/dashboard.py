@@ -106,6 +106,10 @@ def run_route_map_view(spark: SparkSession, folder: str) -> DataFrame:
     return routes.route_map_view(cleaned_flights(spark, folder), airport_dimension(spark, folder))
 
 
+def run_state_route_map_view(spark: SparkSession, folder: str) -> DataFrame:
+    return routes.state_route_map_view(cleaned_flights(spark, folder), read_states(spark, folder))
+
+
 # -------------------------------------------------------------- carriers
 
 CARRIER_FLIGHTS_SQL = with_cleaned(
