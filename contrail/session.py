@@ -48,25 +48,14 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
-# Size checks already made in this process, keyed by the lookup's logical
-# plan, so that repeated queries over the same lookup files count them once.
-_checked_sizes: dict[tuple[int, int, str], bool] = {}
-
-
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Hint a broadcast join for ``df`` only when it has at most ``limit`` rows.
 
-    The count runs on the lookup, never on the fact table, so it is cheap;
-    a lookup that outgrows the limit keeps a shuffled join instead.
+    The count runs on the lookup, never on the fact table, so it is cheap; it
+    is made anew each time, because lookups may grow during a session.  A
+    lookup that outgrows the limit keeps a shuffled join instead.
     """
-    key = (limit, df.semanticHash(), df.schema.json())
-    small = _checked_sizes.get(key)
-    if small is None:
-        small = df.limit(limit + 1).count() <= limit
-        if len(_checked_sizes) > 1024:
-            _checked_sizes.clear()
-        _checked_sizes[key] = small
-    if small:
+    if df.limit(limit + 1).count() <= limit:
         return F.broadcast(df)
     log.warning("lookup has more than %d rows; not broadcasting it", limit)
     return df
