@@ -10,19 +10,21 @@ darts as fill its signature, however long it is.
 
 Documents that agree in all coordinates of a band share a bucket. Buckets aren't
 expanded into pairs: every member is compared with the bucket's hub, the member that
-meets the most others over all buckets, and members that the hub doesn't bring into one
-class are compared with a second member, another one in each bucket.
+meets the most others over all buckets. This brings most buckets into one class. In the
+others, sketches of a few bits for each coordinate show which members of different classes
+may still be similar, and only these are compared.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contrail.llm.batches import slices
@@ -38,6 +40,12 @@ COORDINATES = BANDS * ROWS
 DARTS = COORDINATES * (np.log(COORDINATES) + 4)
 #: Ranks are cut into layers, each twice as high as all below it; the lowest is this high.
 LOWEST_LAYER = 1 / 64
+#: A sketch keeps this many bits of each of the first 64 coordinates.
+SKETCH_BITS = 4
+#: Coordinates in which the sketches of a pair at 0.8 may differ: exceeded once in 30,000 pairs.
+SKETCH_DIFFERENCES = 26
+#: Members of a bucket that one task holds against the others.
+BLOCK = 2048
 WORD = re.compile(r"\w+")
 
 
@@ -125,8 +133,15 @@ def band_keys(signatures: np.ndarray) -> np.ndarray:
     return np.where((bands == 0).any(axis=2), 0, keys).view(np.int64)
 
 
+def sketches(signatures: np.ndarray) -> np.ndarray:
+    """SKETCH_BITS numbers for each signature, each with one bit for every coordinate."""
+    # The lowest bits of a dart depend on its coordinate, so higher ones are taken.
+    bits = (signatures[:, None, :64] >> np.arange(20, 20 + SKETCH_BITS, dtype=np.uint64)[:, None]) & np.uint64(1)
+    return np.packbits(bits.astype(bool), axis=2).view(np.int64)[:, :, 0]
+
+
 def sign_texts(texts: DataFrame) -> DataFrame:
-    """(doc, key, content, bands) of texts (doc, key, text): a hash of all words and the band keys."""
+    """(doc, key, content, bands, sketch) of texts (doc, key, text): a hash of all words, the band keys and the sketch."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
@@ -135,11 +150,12 @@ def sign_texts(texts: DataFrame) -> DataFrame:
             content = [int(mixed(f + np.arange(len(f), dtype=np.uint64), 5).sum().astype(np.int64)) if len(f) else None for f in found]
             weight = np.array([len(f) for f in found])
             elements = np.concatenate([weighted_elements(f) for f in found])
-            bands = band_keys(dart_signatures(elements, np.repeat(np.arange(len(found)), weight), weight))
-            yield pa.record_batch([part.column(0), part.column(1), pa.array(content, pa.int64()), pa.array(list(bands), pa.list_(pa.int64()))],
-                                  names=["doc", "key", "content", "bands"])
+            signatures = dart_signatures(elements, np.repeat(np.arange(len(found)), weight), weight)
+            numbers = [pa.array(list(n), pa.list_(pa.int64())) for n in (band_keys(signatures), sketches(signatures))]
+            yield pa.record_batch([part.column(0), part.column(1), pa.array(content, pa.int64()), *numbers],
+                                  names=["doc", "key", "content", "bands", "sketch"])
 
-    return texts.mapInArrow(sign, "doc bigint, key int, content bigint, bands array<bigint>")
+    return texts.mapInArrow(sign, "doc bigint, key int, content bigint, bands array<bigint>, sketch array<bigint>")
 
 
 def element_sets(texts: DataFrame) -> DataFrame:
@@ -164,6 +180,29 @@ def similar(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     ).select("a", "b")
 
 
+def unsettled_pairs(member: DataFrame, found: DataFrame, contents: DataFrame) -> DataFrame:
+    """Pairs (a, b) that share a bucket, belong to different components and have sketches of similar documents.
+
+    Buckets that lie in one component are left out. Large ones are cut into blocks, each of which
+    meets all members, so no task holds a whole bucket against itself.
+    """
+    placed = member.join(found.withColumnRenamed("node", "content"), "content", "left").select(
+        "content", "bucket", F.coalesce("component", "content").alias("component"))
+    split = placed.groupBy("bucket").agg(
+        F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.min("component").alias("least"), F.max("component").alias("most"),
+    ).where("least != most").select("bucket", "blocks")
+    rest = materialize(placed.join(split, "bucket").join(contents.select("content", "sketch"), "content"), "unsettled")
+    side = lambda end, block: rest.select(
+        "bucket", block.alias("block"), F.col("content").alias(end), F.col("component").alias(f"{end}_component"),
+        *(F.col("sketch")[i].alias(f"{end}{i}") for i in range(SKETCH_BITS)))
+    dealt = side("a", F.pmod(F.xxhash64("content"), "blocks").cast("int"))
+    copied = side("b", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    differing = reduce(Column.bitwiseOR, (F.col(f"a{i}").bitwiseXOR(F.col(f"b{i}")) for i in range(SKETCH_BITS)))
+    return dealt.join(copied, ["bucket", "block"]).where(
+        (F.col("a") < F.col("b")) & (F.col("a_component") != F.col("b_component")) & (F.bit_count(differing) <= SKETCH_DIFFERENCES)
+    ).select("a", "b").distinct()
+
+
 def near_duplicate_classes(documents: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     """The class of near-duplicates that every document belongs to.
 
@@ -178,26 +217,21 @@ def near_duplicate_classes(documents: DataFrame, threshold: float = SIMILARITY)
     signed = materialize(sign_texts(texts), "signatures")
     contents = materialize(
         signed.where("content is not null").groupBy("content")
-        .agg(F.min(F.struct("doc", "key")).alias("of"), F.min("bands").alias("bands"), F.count("*").alias("copies")), "contents")
+        .agg(F.min(F.struct("doc", "key")).alias("of"), F.min("bands").alias("bands"), F.min("sketch").alias("sketch"), F.count("*").alias("copies")), "contents")
 
     member = contents.select("content", F.explode(F.array_distinct("bands")).alias("bucket")).where("bucket != 0")
-    sizes = member.groupBy("bucket").agg(
-        F.count("*").alias("size"), F.min_by("content", F.xxhash64("content", "bucket")).alias("other")).where("size > 1")
+    sizes = member.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     member = materialize(member.join(sizes, "bucket"), "buckets")
     meets = member.groupBy("content").agg(F.sum("size").alias("meets"))
     hubs = member.join(meets, "content").groupBy("bucket").agg(F.max_by("content", F.struct("meets", "content")).alias("hub"))
-    linked = materialize(member.join(hubs, "bucket").select("content", "hub", "other"), "candidates")
 
-    wanted = linked.select("content").distinct().join(contents, "content").select("content", "of.doc", "of.key")
+    wanted = member.select("content").distinct().join(contents, "content").select("content", "of.doc", "of.key")
     same = (texts["key"] == wanted["key"]) & texts["doc"].eqNullSafe(wanted["doc"])
     sets = materialize(element_sets(texts.join(wanted, same).select("content", "text")), "elements")
-    pairs = lambda to: linked.select(F.col("content").alias("a"), F.col(to).alias("b")).where("a != b").distinct()
-    links = materialize(similar(pairs("hub"), sets, threshold), "links")
+    to_hubs = member.join(hubs, "bucket").select(F.col("content").alias("a"), F.col("hub").alias("b")).where("a != b").distinct()
+    links = materialize(similar(to_hubs, sets, threshold), "links")
     found = connected_components(links)
-    group = lambda end: found.select(F.col("node").alias(end), F.col("component").alias(f"{end}_group"))
-    apart = pairs("other").join(group("a"), "a", "left").join(group("b"), "b", "left").where(
-        F.coalesce("a_group", "a") != F.coalesce("b_group", "b")).select("a", "b")
-    more = materialize(similar(apart, sets, threshold), "links")
+    more = materialize(similar(unsettled_pairs(member, found, contents), sets, threshold), "links")
     if not more.isEmpty():
         found = connected_components(links.unionByName(more))
 
