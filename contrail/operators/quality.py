@@ -128,22 +128,18 @@ def repeated_record_report(raw: DataFrame) -> DataFrame:
     earlier-landed version.
 
     Rows are grouped by their full content once (NaN equals NaN and NULL
-    equals NULL in grouping); both measures come from that reduced table.
+    equals NULL in grouping), then by flight and file; both measures come
+    from that one reduced table.
     """
     content = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_n"))
-    per_file = content.groupBy("source_file").agg(
-        F.sum("_n").cast("long").alias("rows"),
-        (F.sum("_n") - F.count(F.lit(1))).cast("long").alias("repeated"),
+    landed = content.groupBy(*FLIGHT_KEY, "source_file", "ingested_at").agg(
+        F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_contents")
     )
-    pairs = content.select(*FLIGHT_KEY, "source_file", "ingested_at").distinct()
     first_landing = F.min("ingested_at").over(Window.partitionBy(*FLIGHT_KEY))
-    revised = (
-        pairs.withColumn("_first", first_landing)
-        .groupBy("source_file")
-        .agg(F.count_if(F.col("ingested_at") > F.col("_first")).cast("long").alias("revised"))
-    )
-    return per_file.join(revised, "source_file", "left").select(
-        "source_file", "rows", "repeated", F.coalesce("revised", F.lit(0)).cast("long").alias("revised")
+    return landed.withColumn("_first", first_landing).groupBy("source_file").agg(
+        F.sum("_rows").cast("long").alias("rows"),
+        (F.sum("_rows") - F.sum("_contents")).cast("long").alias("repeated"),
+        F.count_if(F.col("ingested_at") > F.col("_first")).cast("long").alias("revised"),
     )
 
 
@@ -151,26 +147,20 @@ def late_record_report(raw: DataFrame) -> DataFrame:
     """Per delivery file: rows whose FlightDate precedes the latest FlightDate
     among files that landed earlier, and by how many days at most.
 
-    The running maximum runs over one summary row per file (a delivery log,
-    not fact rows); the per-row comparison is a broadcast join back.
+    The fact table is read once, into rows per file and FlightDate.  Each file
+    carries its days in one row of a delivery log, over which the running
+    maximum runs, and counts its late days from there.
     """
-    files = raw.groupBy("source_file", "ingested_at").agg(
-        F.count(F.lit(1)).alias("rows"), F.max("FlightDate").alias("_latest")
+    days = raw.groupBy("source_file", "ingested_at", "FlightDate").agg(F.count(F.lit(1)).alias("n"))
+    files = days.groupBy("source_file", "ingested_at").agg(
+        F.sum("n").cast("long").alias("rows"), F.max("FlightDate").alias("_latest"),
+        F.collect_list(F.struct("FlightDate", "n")).alias("_days"),
     )
     earlier = Window.orderBy(F.unix_micros("ingested_at")).rangeBetween(Window.unboundedPreceding, -1)
     files = files.withColumn("_m", F.max("_latest").over(earlier))
-    marks = broadcast_if_small(files.select("source_file", "ingested_at", "_m"), limit=1_000_000)
-    late = (
-        raw.select("source_file", "ingested_at", "FlightDate")
-        .join(marks, ["source_file", "ingested_at"], "inner")
-        .where(F.col("FlightDate") < F.col("_m"))
-        .groupBy("source_file", "ingested_at")
-        .agg(
-            F.count(F.lit(1)).alias("late_rows"),
-            F.max(F.datediff(F.col("_m"), F.col("FlightDate"))).cast("int").alias("max_lateness_days"),
-        )
-    )
-    return files.join(late, ["source_file", "ingested_at"], "left").select(
-        "source_file", "ingested_at", F.col("rows").cast("long").alias("rows"),
-        F.coalesce("late_rows", F.lit(0)).cast("long").alias("late_rows"), "max_lateness_days",
+    files = files.withColumn("_late", F.filter("_days", lambda d: d["FlightDate"] < F.col("_m")))
+    return files.select(
+        "source_file", "ingested_at", "rows",
+        F.aggregate("_late", F.lit(0).cast("long"), lambda total, d: total + d["n"]).alias("late_rows"),
+        F.datediff("_m", F.array_min("_late.FlightDate")).cast("int").alias("max_lateness_days"),
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.operators.cleaning import check_choice, check_place_column, filter_month_day_box
+from contrail.operators.routes import of_busiest
 
 DIRECTIONS = ("Top", "Bottom")
 
@@ -59,10 +60,9 @@ def top_places_daily(
 ) -> DataFrame:
     """Daily counts in the box for only the top or bottom ``x`` places.
 
-    The fact table is aggregated once, per (place, day); the ranking sums
-    those daily counts per place, so it reads the small aggregate rather than
-    the fact rows, and its at most ``x`` places filter the daily rows through
-    a broadcast semi-join.
+    The fact table is read once and aggregated per (place, day).  Each place
+    then carries its daily counts through the ranking, so the kept places
+    need no second look at the fact rows.
     """
     check_place_column(place_attribute)
     check_choice("direction", direction, DIRECTIONS)
@@ -70,19 +70,19 @@ def top_places_daily(
     daily = filter_month_day_box(df, **box).groupBy(place_attribute, "FlightDate").agg(
         F.count(F.lit(1)).alias("count")
     )
-    totals = daily.groupBy(place_attribute).agg(F.sum("count").alias("Count"))
+    totals = daily.groupBy(place_attribute).agg(
+        F.sum("count").alias("Count"), F.collect_list(F.struct("FlightDate", "count")).alias("_days")
+    )
     order = F.desc("Count") if direction == "Top" else F.asc("Count")
-    ranked = totals.orderBy(order, F.asc(place_attribute)).limit(int(x)).select(place_attribute)
-    return daily.join(F.broadcast(ranked), place_attribute, "left_semi").orderBy("FlightDate", place_attribute)
+    ranked = totals.orderBy(order, F.asc(place_attribute)).limit(int(x)).where(F.col(place_attribute).isNotNull())
+    return ranked.select(place_attribute, F.inline("_days")).orderBy("FlightDate", place_attribute)
 
 
 def daily_flights_for_place(df: DataFrame, place_column: str = "DEST_STATE_FULL_NAME", place=None) -> DataFrame:
     """Flights per day for one place, compared exactly; None picks the busiest."""
     check_place_column(place_column)
     if place is None:
-        from contrail.operators.routes import busiest_value
-
-        matching = df.join(F.broadcast(busiest_value(df, place_column)), place_column, "left_semi")
-    else:
-        matching = df.where(F.col(place_column) == F.lit(place))
+        daily = df.groupBy(place_column, "FlightDate").agg(F.count(F.lit(1)).alias("count"))
+        return of_busiest(daily, place_column, "count").select("FlightDate", "count").orderBy("FlightDate")
+    matching = df.where(F.col(place_column) == F.lit(place))
     return matching.groupBy("FlightDate").agg(F.count(F.lit(1)).alias("count")).orderBy("FlightDate")

@@ -13,27 +13,27 @@ ROUTE_LIMIT = 100
 COORDINATES = ["ORIGIN_LATITUDE", "ORIGIN_LONGITUDE", "DEST_LATITUDE", "DEST_LONGITUDE"]
 
 
-def busiest_value(df: DataFrame, column: str) -> DataFrame:
-    """One row: the value of ``column`` with the most rows (ties: smallest).
+def of_busiest(groups: DataFrame, column: str, rows: str) -> DataFrame:
+    """The groups of the value of ``column`` that has the most rows (ties: smallest).
 
-    Used when a view's airport or place is not given; it is a one-row result
-    of a partial aggregation, so it can be broadcast.
+    Used when a view's airport or place is not given.  ``groups`` is already
+    aggregated, with ``rows`` counting the fact rows of each group, so the fact
+    table is read once for the choice and for the view.
     """
     return (
-        df.where(F.col(column).isNotNull())
-        .groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
+        groups.where(F.col(column).isNotNull())
+        .groupBy(column)
+        .agg(F.sum(rows).alias("_n"), F.collect_list(F.struct(*groups.columns)).alias("_groups"))
         .orderBy(F.desc("_n"), F.asc(column))
         .limit(1)
-        .select(column)
+        .select(F.inline("_groups"))
     )
 
 
 def flights_from(df: DataFrame, origin: str | None, from_date=None, to_date=None) -> DataFrame:
-    """Flights leaving ``origin`` (the busiest origin when None) within the dates."""
+    """Flights leaving ``origin`` (any origin when None) within the dates."""
     df = filter_date_range(df, from_date, to_date)
-    if origin is None:
-        return df.join(F.broadcast(busiest_value(df, "Origin")), "Origin", "left_semi")
-    return df.where(F.col("Origin") == F.lit(origin))
+    return df if origin is None else df.where(F.col("Origin") == F.lit(origin))
 
 
 def _route_order(query: str, *keys: str) -> list[Column]:
@@ -44,35 +44,37 @@ def airport_routes(
     df: DataFrame, origin: str | None = None, from_date=None, to_date=None, query: str = "NumFlights",
     limit: int = ROUTE_LIMIT,
 ) -> DataFrame:
-    """Top routes out of one airport by flights or mean arrival delay."""
+    """Top routes out of one airport (None: the busiest) by flights or mean arrival delay."""
     check_choice("route measure", query, ROUTE_QUERIES)
-    return (
+    routes = (
         flights_from(df, origin, from_date, to_date)
         .groupBy("Origin", "Dest", *COORDINATES)
         .agg(F.count(F.lit(1)).alias("NumFlights"), F.avg("ArrDelay").alias("AverageArrivalDelay"))
-        .orderBy(*_route_order(query, "Dest"))
-        .limit(limit)
     )
+    if origin is None:
+        routes = of_busiest(routes, "Origin", "NumFlights")
+    return routes.orderBy(*_route_order(query, "Dest")).limit(limit)
 
 
 def state_routes(
     df: DataFrame, origin: str | None = None, from_date=None, to_date=None, query: str = "NumFlights",
     limit: int = ROUTE_LIMIT,
 ) -> DataFrame:
-    """Routes out of one airport rolled up to state pairs, with flight-weighted
-    mean coordinates."""
+    """Routes out of one airport (None: the busiest) rolled up to state pairs,
+    with flight-weighted mean coordinates."""
     check_choice("route measure", query, ROUTE_QUERIES)
-    return (
+    routes = (
         flights_from(df, origin, from_date, to_date)
-        .groupBy("ORIGIN_STATE", "DEST_STATE")
+        .groupBy("Origin", "ORIGIN_STATE", "DEST_STATE")
         .agg(
             *[F.avg(c).alias(c) for c in COORDINATES],
             F.count(F.lit(1)).alias("NumFlights"),
             F.avg("ArrDelay").alias("AverageArrivalDelay"),
         )
-        .orderBy(*_route_order(query, "DEST_STATE"))
-        .limit(limit)
     )
+    if origin is None:
+        routes = of_busiest(routes, "Origin", "NumFlights")
+    return routes.drop("Origin").orderBy(*_route_order(query, "DEST_STATE")).limit(limit)
 
 
 def route_weight(query: str) -> Column:

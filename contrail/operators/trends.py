@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contrail.operators.cleaning import check_choice, filter_places
-from contrail.operators.routes import busiest_value
+from contrail.operators.routes import of_busiest
 
 # Dashboard aggregation levels and the column each groups by.  Month pools years.
 AGGREGATION_LEVELS = {"Daily": "FlightDate", "Weekly": "WeekofMonth", "Monthly": "Month"}
@@ -15,15 +15,11 @@ AGGREGATION_LEVELS = {"Daily": "FlightDate", "Weekly": "WeekofMonth", "Monthly":
 def _delay_trend(df: DataFrame, places, attribute: str, level: str, measure: str) -> DataFrame:
     check_choice("aggregation level", level, AGGREGATION_LEVELS)
     period = AGGREGATION_LEVELS[level]
+    chosen = df if places is None else filter_places(df, attribute, places)
+    trend = chosen.groupBy(attribute, period).agg(F.avg(measure).alias(measure), F.count(F.lit(1)).alias("_rows"))
     if places is None:
-        chosen = df.join(F.broadcast(busiest_value(df, attribute)), attribute, "left_semi")
-    else:
-        chosen = filter_places(df, attribute, places)
-    return (
-        chosen.groupBy(attribute, period)
-        .agg(F.avg(measure).alias(measure))
-        .orderBy(period, attribute)
-    )
+        trend = of_busiest(trend, attribute, "_rows")
+    return trend.drop("_rows").orderBy(period, attribute)
 
 
 def arrival_delay_trend(

@@ -46,6 +46,17 @@ def test_no_python_in_dashboard_plans(spark, small, query):
     assert "Python" not in plan and "ArrowEval" not in plan and "BatchEval" not in plan
 
 
+@pytest.mark.parametrize("query", [
+    dashboard.run_airport_routes, dashboard.run_state_routes, dashboard.run_top_places_daily,
+    dashboard.run_daily_flights_for_place, dashboard.run_arrival_delay_trend, dashboard.run_departure_delay_trend,
+    quality.run_repeated_record_report, quality.run_late_record_report,
+])
+def test_reports_scan_the_fact_table_once(spark, small, query):
+    plan = plan_text(query(spark, small))
+    scans = [line for line in plan.splitlines() if line.startswith("ReadSchema") and "FlightDate" in line]
+    assert len(scans) == 1
+
+
 def test_dedupe_collapses_copies_before_any_shuffle(spark, small):
     from contrail.operators.revisions import dedupe_flight_revisions
 
