@@ -10,8 +10,9 @@ darts as fill its signature, however long it is.
 
 Documents that agree in all coordinates of a band share a bucket. Buckets aren't
 expanded into pairs: every member is compared with the bucket's hub, the member that
-meets the most others over all buckets, and members that the hub doesn't bring into one
-class are compared with a second member, another one in each bucket.
+meets the most others over all buckets. Members that the hubs don't bring into one class
+are then compared with the bucket's pivots: its members are dealt into a few parts by hash,
+and each part gives the one that meets the most others.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ SIMILARITY = 0.8
 #: Bands of the signature and coordinates in each: a pair at 0.8 shares a band with probability 0.99997.
 BANDS, ROWS = 20, 4
 COORDINATES = BANDS * ROWS
+#: Members of a bucket that those which its hub leaves apart are compared with.
+PIVOTS = 16
 #: Darts thrown into a whole document: enough to leave a coordinate empty once in 50 documents.
 DARTS = COORDINATES * (np.log(COORDINATES) + 4)
 #: Ranks are cut into layers, each twice as high as all below it; the lowest is this high.
@@ -181,22 +184,26 @@ def near_duplicate_classes(documents: DataFrame, threshold: float = SIMILARITY)
         .agg(F.min(F.struct("doc", "key")).alias("of"), F.min("bands").alias("bands"), F.count("*").alias("copies")), "contents")
 
     member = contents.select("content", F.explode(F.array_distinct("bands")).alias("bucket")).where("bucket != 0")
-    sizes = member.groupBy("bucket").agg(
-        F.count("*").alias("size"), F.min_by("content", F.xxhash64("content", "bucket")).alias("other")).where("size > 1")
+    sizes = member.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     member = materialize(member.join(sizes, "bucket"), "buckets")
     meets = member.groupBy("content").agg(F.sum("size").alias("meets"))
-    hubs = member.join(meets, "content").groupBy("bucket").agg(F.max_by("content", F.struct("meets", "content")).alias("hub"))
-    linked = materialize(member.join(hubs, "bucket").select("content", "hub", "other"), "candidates")
+    place, rank = F.pmod(F.xxhash64("content"), F.lit(PIVOTS)), F.struct("meets", "content")
+    pivots = materialize(member.join(meets, "content").groupBy("bucket").agg(
+        F.max_by("content", rank).alias("hub"),
+        F.array(*[F.max_by(F.when(place == i, F.col("content")), F.when(place == i, rank)) for i in range(PIVOTS)]).alias("pivots")), "pivots")
+    linked = materialize(member.join(pivots.select("bucket", "hub"), "bucket").select("content", "bucket", "hub"), "candidates")
 
     wanted = linked.select("content").distinct().join(contents, "content").select("content", "of.doc", "of.key")
     same = (texts["key"] == wanted["key"]) & texts["doc"].eqNullSafe(wanted["doc"])
     sets = materialize(element_sets(texts.join(wanted, same).select("content", "text")), "elements")
-    pairs = lambda to: linked.select(F.col("content").alias("a"), F.col(to).alias("b")).where("a != b").distinct()
-    links = materialize(similar(pairs("hub"), sets, threshold), "links")
+    pairs = linked.select(F.col("content").alias("a"), F.col("hub").alias("b")).where("a != b").distinct()
+    links = materialize(similar(pairs, sets, threshold), "links")
     found = connected_components(links)
     group = lambda end: found.select(F.col("node").alias(end), F.col("component").alias(f"{end}_group"))
-    apart = pairs("other").join(group("a"), "a", "left").join(group("b"), "b", "left").where(
-        F.coalesce("a_group", "a") != F.coalesce("b_group", "b")).select("a", "b")
+    grouped = lambda ends, end: ends.join(group(end), end, "left").withColumn(f"{end}_group", F.coalesce(f"{end}_group", end))
+    members = grouped(linked.select("bucket", F.col("content").alias("a")), "a")
+    others = grouped(pivots.select("bucket", F.explode("pivots").alias("b")).where("b is not null"), "b")
+    apart = members.join(others, "bucket").where("a_group != b_group").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     more = materialize(similar(apart, sets, threshold), "links")
     if not more.isEmpty():
         found = connected_components(links.unionByName(more))
