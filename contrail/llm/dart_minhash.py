@@ -202,8 +202,11 @@ def near_duplicate_classes(documents: DataFrame, threshold: float = SIMILARITY)
     group = lambda end: found.select(F.col("node").alias(end), F.col("component").alias(f"{end}_group"))
     grouped = lambda ends, end: ends.join(group(end), end, "left").withColumn(f"{end}_group", F.coalesce(f"{end}_group", end))
     members = grouped(linked.select("bucket", F.col("content").alias("a")), "a")
-    others = grouped(pivots.select("bucket", F.explode("pivots").alias("b")).where("b is not null"), "b")
-    apart = members.join(others, "bucket").where("a_group != b_group").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    others = grouped(pivots.select("bucket", F.explode("pivots").alias("b")).where("b is not null"), "b").groupBy("bucket").agg(
+        F.collect_list(F.struct("b", "b_group")).alias("others"))
+    # Buckets share pivots, so each member gathers its own (PIVOTS a band at most) before they become pairs.
+    far = members.join(others, "bucket").select("a", F.expr("filter(others, o -> o.b_group != a_group).b").alias("far")).where("size(far) > 0")
+    apart = far.groupBy("a").agg(F.array_distinct(F.flatten(F.collect_list("far"))).alias("far")).select("a", F.explode("far").alias("b"))
     more = materialize(similar(apart, sets, threshold), "links")
     if not more.isEmpty():
         found = connected_components(links.unionByName(more))
