@@ -10,9 +10,9 @@ darts as fill its signature, however long it is.
 
 Documents that agree in all coordinates of a band share a bucket. Buckets aren't
 expanded into pairs: every member is compared with the bucket's hub, the member that
-meets the most others over all buckets. Members that the hubs don't bring into one class
-are then compared with the bucket's pivots: its members are dealt into a few parts by hash,
-and each part gives the one that meets the most others.
+meets the most others over all buckets. This brings most buckets into one class. In the
+others, all members are compared with each other: matrix products count the elements that
+they have in common, block by block, so that no task holds a large bucket.
 """
 
 from __future__ import annotations
@@ -35,8 +35,10 @@ SIMILARITY = 0.8
 #: Bands of the signature and coordinates in each: a pair at 0.8 shares a band with probability 0.99997.
 BANDS, ROWS = 20, 4
 COORDINATES = BANDS * ROWS
-#: Members of a bucket that those which its hub leaves apart are compared with.
-PIVOTS = 16
+#: Members of a bucket in one block, and their elements; a task compares two blocks at a time.
+BLOCK, BLOCK_ELEMENTS = 1024, 4_000_000
+#: Elements that one matrix product counts.
+COLUMNS = 4096
 #: Darts thrown into a whole document: enough to leave a coordinate empty once in 50 documents.
 DARTS = COORDINATES * (np.log(COORDINATES) + 4)
 #: Ranks are cut into layers, each twice as high as all below it; the lowest is this high.
@@ -167,6 +169,60 @@ def similar(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     ).select("a", "b")
 
 
+def common_elements(elements: np.ndarray, owner: np.ndarray, owners: int) -> np.ndarray:
+    """How many different elements each two owners have in common, as a square matrix."""
+    _, column, seen = np.unique(elements, return_inverse=True, return_counts=True)
+    shared = seen > 1
+    column, owner = (np.cumsum(shared) - 1)[column][shared[column]], owner[shared[column]]
+    order = np.argsort(column, kind="stable")
+    column, owner = column[order], owner[order]
+    common = np.zeros((owners, owners), dtype=np.float32)
+    for first in range(0, int(shared.sum()), COLUMNS):
+        start, end = np.searchsorted(column, [first, first + COLUMNS])
+        has = np.zeros((owners, min(COLUMNS, int(shared.sum()) - first)), dtype=np.float32)
+        has[owner[start:end], column[start:end] - first] = 1
+        common += has @ has.T
+    return common
+
+
+def joined_components(member: pa.Table, threshold: float) -> pa.Table:
+    """Links (a, b) that join the components of members (component, elements) of which any two are similar."""
+    lists = member.column("elements").combine_chunks()
+    size = np.diff(lists.offsets.to_numpy())
+    owner = np.repeat(np.arange(len(size)), size)
+    common = common_elements(lists.flatten().to_numpy(), owner, len(size)).astype(np.float64)
+    names, component = np.unique(member.column("component").to_numpy(), return_inverse=True)
+    a, b = np.nonzero(common >= threshold * (size[:, None] + size - common))
+    near = np.eye(len(names), dtype=bool)
+    near[component[a], component[b]] = True
+    least = np.arange(len(names))
+    while True:
+        lower = np.where(near, least, len(names)).min(axis=1)
+        if (lower == least).all():
+            break
+        least = lower
+    moved = np.flatnonzero(least != np.arange(len(names)))
+    return pa.table({"a": names[moved], "b": names[least[moved]]})
+
+
+def links_within_buckets(member: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Links (a, b) between components that have similar members (bucket, content, component) in one bucket.
+
+    All members of a bucket are compared unless they are of one component already.
+    """
+    weights = sets.select("content", F.size("elements").alias("weight"))
+    split = member.join(weights, "content").groupBy("bucket").agg(
+        F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("weight") / BLOCK_ELEMENTS)).cast("int").alias("blocks"),
+        F.min("component").alias("least"), F.max("component").alias("most"),
+    ).where("least != most").select("bucket", "blocks")
+    dealt = member.join(split, "bucket").withColumn("block", F.pmod(F.xxhash64("content"), "blocks").cast("int"))
+    # Every block meets every other one, and its own members on the way.
+    met = dealt.withColumn("other", F.explode(F.expr("filter(sequence(0, blocks - 1), i -> i != block or blocks = 1)")))
+    return met.join(sets, "content").select(
+        "bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "component", "elements",
+    ).groupBy("bucket", "low", "high").applyInArrow(lambda table: joined_components(table, threshold), "a bigint, b bigint")
+
+
 def near_duplicate_classes(documents: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     """The class of near-duplicates that every document belongs to.
 
@@ -187,32 +243,20 @@ def near_duplicate_classes(documents: DataFrame, threshold: float = SIMILARITY)
     sizes = member.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     member = materialize(member.join(sizes, "bucket"), "buckets")
     meets = member.groupBy("content").agg(F.sum("size").alias("meets"))
-    place, rank = F.pmod(F.xxhash64("content"), F.lit(PIVOTS)), F.struct("meets", "content")
-    pivots = materialize(member.join(meets, "content").groupBy("bucket").agg(
-        F.max_by("content", rank).alias("hub"),
-        F.array(*[F.max_by(F.when(place == i, F.col("content")), F.when(place == i, rank)) for i in range(PIVOTS)]).alias("pivots")), "pivots")
-    linked = materialize(member.join(pivots.select("bucket", "hub"), "bucket").select("content", "bucket", "hub"), "candidates")
+    hubs = member.join(meets, "content").groupBy("bucket").agg(F.max_by("content", F.struct("meets", "content")).alias("hub"))
+    linked = materialize(member.join(hubs, "bucket").select("content", "bucket", "hub"), "candidates")
 
     wanted = linked.select("content").distinct().join(contents, "content").select("content", "of.doc", "of.key")
     same = (texts["key"] == wanted["key"]) & texts["doc"].eqNullSafe(wanted["doc"])
     sets = materialize(element_sets(texts.join(wanted, same).select("content", "text")), "elements")
     pairs = linked.select(F.col("content").alias("a"), F.col("hub").alias("b")).where("a != b").distinct()
-    links = materialize(similar(pairs, sets, threshold), "links")
-    found = connected_components(links)
-    group = lambda end: found.select(F.col("node").alias(end), F.col("component").alias(f"{end}_group"))
-    grouped = lambda ends, end: ends.join(group(end), end, "left").withColumn(f"{end}_group", F.coalesce(f"{end}_group", end))
-    members = grouped(linked.select("bucket", F.col("content").alias("a")), "a")
-    others = grouped(pivots.select("bucket", F.explode("pivots").alias("b")).where("b is not null"), "b").groupBy("bucket").agg(
-        F.collect_list(F.struct("b", "b_group")).alias("others"))
-    # Buckets share pivots, so each member gathers its own (PIVOTS a band at most) before they become pairs.
-    far = members.join(others, "bucket").select("a", F.expr("filter(others, o -> o.b_group != a_group).b").alias("far")).where("size(far) > 0")
-    apart = far.groupBy("a").agg(F.array_distinct(F.flatten(F.collect_list("far"))).alias("far")).select("a", F.explode("far").alias("b"))
-    more = materialize(similar(apart, sets, threshold), "links")
-    if not more.isEmpty():
-        found = connected_components(links.unionByName(more))
-
-    grouped = contents.join(found.withColumnRenamed("node", "content"), "content", "left").select(
-        "content", F.coalesce("component", "content").alias("component"), "copies", "of")
+    found = connected_components(materialize(similar(pairs, sets, threshold), "links")).toDF("content", "near_hub")
+    near_hub = F.coalesce("near_hub", "content")
+    rest = linked.where("content != hub").join(found, "content", "left").select("bucket", "content", near_hub.alias("component"))
+    joined = connected_components(materialize(links_within_buckets(rest, sets, threshold), "links")).toDF("near_hub", "component")
+
+    grouped = contents.join(found, "content", "left").withColumn("near_hub", near_hub).join(joined, "near_hub", "left").select(
+        "content", F.coalesce("component", "near_hub").alias("component"), "copies", "of")
     classes = grouped.groupBy("component").agg(F.min("of").alias("first"))
     of_content = grouped.join(classes, "component").select("content", "first", "copies")
     alone = F.col("content").isNull()
