@@ -1,15 +1,16 @@
-"""Punctuality reports over the current version of each flight."""
+"""Punctuality, connection and rotation reports, mostly over the current version of each flight."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from contrail.operators import punctuality
+from contrail.operators import connections, delay_sketches, history, punctuality
 from contrail.operators.cleaning import prepare_flights
 from contrail.operators.revisions import dedupe_flight_revisions
-from contrail.plans.inputs import cleaned_flights_sql, raw_flights
+from contrail.plans.inputs import cleaned_flights, cleaned_flights_sql, raw_flights
 from contrail.plans.quality import DEDUPE_FLIGHT_REVISIONS_SQL
-from contrail.sources.tables import read_airports, read_states
+from contrail.session import materialize
+from contrail.sources.tables import read_airports, read_states, read_table
 
 _CAUSES_SQL = " UNION ALL ".join(
     f"SELECT Reporting_Airline, Year, Month, '{c}' AS cause, CASE WHEN NOT isnan({c}) THEN {c} END AS m FROM d"
@@ -35,5 +36,64 @@ ROUTE_PUNCTUALITY_SQL = (
 
 
 def run_route_punctuality(spark: SparkSession, folder: str) -> DataFrame:
-    current = dedupe_flight_revisions(raw_flights(spark, folder))
-    return punctuality.route_punctuality(prepare_flights(current, read_airports(spark, folder), read_states(spark, folder)))
+    return punctuality.route_punctuality(current_flights(spark, folder))
+
+
+def current_flights(spark: SparkSession, folder: str) -> DataFrame:
+    """The current version of every flight, cleaned."""
+    return prepare_flights(dedupe_flight_revisions(raw_flights(spark, folder)), read_airports(spark, folder), read_states(spark, folder))
+
+
+def planned_sql(clock: str) -> str:
+    """Minutes from 1970-01-01 to an HHMM time of FlightDate."""
+    return f"(date_diff('day', DATE '1970-01-01', FlightDate) * 1440 + {clock} // 100 * 60 + {clock} % 100)"
+
+
+_ARRIVAL_SQL = f"({planned_sql('CRSArrTime')} + CASE WHEN CRSArrTime < CRSDepTime THEN 1440 ELSE 0 END)"
+MISSED_CONNECTIONS_SQL = (
+    f"WITH f AS (SELECT *, {planned_sql('CRSDepTime')} AS dep, {_ARRIVAL_SQL} AS arr FROM ({DEDUPE_FLIGHT_REVISIONS_SQL})), "
+    "p AS (SELECT i.Dest AS airport, i.Reporting_Airline, "
+    "coalesce(NOT isnan(o.DepDelay) AND NOT isnan(i.ArrDelay) AND o.dep - i.arr + o.DepDelay - i.ArrDelay >= 30, false) AS held "
+    "FROM f i JOIN f o ON i.Reporting_Airline = o.Reporting_Airline AND i.Dest = o.Origin AND o.Dest <> i.Origin "
+    "AND o.dep - i.arr BETWEEN 45 AND 180) "
+    "SELECT airport, Reporting_Airline, count(*) AS connections, count(*) FILTER (WHERE held) AS made, "
+    "count(*) FILTER (WHERE NOT held) / count(*) AS missed_share FROM p GROUP BY ALL"
+)
+
+
+def run_missed_connections(spark: SparkSession, folder: str) -> DataFrame:
+    columns = ["FlightDate", "Reporting_Airline", "Origin", "Dest", "CRSDepTime", "CRSArrTime", "DepDelay", "ArrDelay"]
+    current = dedupe_flight_revisions(raw_flights(spark, folder)).select(*columns)
+    return connections.missed_connections(materialize(current, "current-times"))  # both ends read it
+
+
+_HISTORY_SQL = ", ".join(
+    f"count(*) FILTER (WHERE {same}) AS {name}_flights, avg(p.label) FILTER (WHERE {same}) AS {name}_late_share"
+    for name, same in (("route", "p.Origin = f.Origin AND p.Dest = f.Dest"), ("carrier", "p.Reporting_Airline = f.Reporting_Airline"), ("origin", "p.Origin = f.Origin"))
+)
+DELAY_HISTORY_FEATURES_SQL = (
+    f"WITH f AS (SELECT *, CASE WHEN ArrDelay > 0 THEN 1 ELSE 0 END AS label, row_number() OVER () AS nth FROM ({cleaned_flights_sql('(' + DEDUPE_FLIGHT_REVISIONS_SQL + ')')})), "
+    f"h AS (SELECT f.nth, {_HISTORY_SQL} FROM f JOIN f p ON p.FlightDate BETWEEN f.FlightDate - 28 AND f.FlightDate - 1 GROUP BY f.nth) "
+    "SELECT FlightDate, Reporting_Airline, Flight_Number_Reporting_Airline, Origin, Dest, label, "
+    + ", ".join(f"coalesce({g}_flights, 0) AS {g}_flights, {g}_late_share" for g in ("route", "carrier", "origin")) + " FROM f LEFT JOIN h USING (nth)"
+)
+
+
+def run_delay_history_features(spark: SparkSession, folder: str) -> DataFrame:
+    needed = ["FlightDate", "Reporting_Airline", "Flight_Number_Reporting_Airline", "Origin", "Dest", "ArrDelay"]
+    return history.delay_history_features(materialize(current_flights(spark, folder).select(*needed), "current-delays"))
+
+
+def run_earliest_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    return connections.earliest_arrivals(dedupe_flight_revisions(raw_flights(spark, folder)))
+
+
+def run_aircraft_rotations(spark: SparkSession, folder: str) -> DataFrame:
+    return connections.aircraft_rotations(read_table(spark, folder, "aircraft_flights"))
+
+
+def run_delay_sketch_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Store a summary of every day and answer all ranges of months from the stored summaries."""
+    flights = cleaned_flights(spark, folder)
+    days = materialize(delay_sketches.daily_delay_sketches(flights), "daily-delay-sketches")
+    return delay_sketches.delays_in_ranges(days, delay_sketches.monthly_ranges(days))

@@ -187,8 +187,8 @@ def run_ingest_flight_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
 
     base = work_dir(spark, "landing")
     load_landing_lines(read_csv_lines(spark, folder), f"{base}/raw", f"{base}/quarantine")
-    parsed = ingest_flight_csv_lines(read_csv_lines(spark, folder))
-    return spark.read.schema(parsed.schema).parquet(f"{base}/raw").select(*CSV_COLUMNS, "source_file", "line_number")
+    schema = ingest_flight_csv_lines(read_csv_lines(spark, folder)).schema
+    return spark.read.schema(schema).parquet(f"{base}/raw").select(*CSV_COLUMNS, "source_file", "line_number")
 
 
 def run_capture_raw_schema(spark: SparkSession, folder: str) -> DataFrame:

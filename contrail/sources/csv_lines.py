@@ -4,8 +4,8 @@ A landing file arrives as text rows ``(source_file, line_number, line)``.
 Line 1 is the header.  A data line is valid when it splits into exactly 46
 CSV fields (each bare, or wholly quoted with doubled inner quotes), the 46th
 is empty, and every non-empty field converts to its column's type: plain
-decimal integers and doubles, and ``FlightDate`` as a real ``YYYY-MM-DD``
-date.  The schema is bound to fields by position.
+decimal integers and doubles (or the text NaN), and ``FlightDate`` as a real
+``YYYY-MM-DD`` date.  The schema is bound to fields by position.
 
 Everything is expressed with JVM regular-expression and cast functions, so
 parsing stays inside whole-stage code generation and scales with the number
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from contrail.schema import CSV_COLUMNS, RAW_TYPES
+from contrail.session import materialize
 
 # One CSV field: wholly quoted (with "" for a quote inside) or bare.  The
 # possessive repeats never backtrack, so fields of any length take little stack.
@@ -26,7 +27,7 @@ FIELD_PATTERN = '"[^"]*+(?:""[^"]*+)*+"|[^,"]*+'
 FIELD_COUNT = 46
 LINE_PATTERN = f"^(?:{FIELD_PATTERN})(?:,(?:{FIELD_PATTERN})){{{FIELD_COUNT - 1}}}$"
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_PATTERN = r"^([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)|NaN)$"
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
@@ -35,7 +36,7 @@ def split_fields(line: Column) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({FIELD_PATTERN})"), 1)
 
 
-def _kind(dtype: T.DataType) -> str:
+def kind_of(dtype: T.DataType) -> str:
     if isinstance(dtype, T.IntegerType):
         return "int"
     if isinstance(dtype, T.DoubleType):
@@ -46,7 +47,7 @@ def _kind(dtype: T.DataType) -> str:
 
 
 # The type of each of the 46 fields by position; the 46th is nameless.
-FIELD_KINDS = [_kind(RAW_TYPES[c]) for c in CSV_COLUMNS] + ["string"]
+FIELD_KINDS = [kind_of(RAW_TYPES[c]) for c in CSV_COLUMNS] + ["string"]
 
 
 def field_content(field: Column) -> Column:
@@ -120,6 +121,15 @@ def ingest_flight_csv_lines(lines: DataFrame) -> DataFrame:
     return valid_flight_rows(parse_csv_lines(lines))
 
 
+def stored_parse(lines: DataFrame) -> DataFrame:
+    """The parsed lines as a table, for jobs that write both their rows and the quarantine.
+
+    Only invalid lines keep their text.
+    """
+    parsed = parse_csv_lines(lines)
+    return materialize(parsed.withColumn("line", F.when(~F.col("valid"), F.col("line"))), "parsed-lines")
+
+
 def load_landing_lines(lines: DataFrame, raw_target: str, quarantine_target: str) -> None:
     """Append valid rows to the raw table and invalid lines to the quarantine.
 
@@ -127,7 +137,7 @@ def load_landing_lines(lines: DataFrame, raw_target: str, quarantine_target: str
     partition overwrite, so re-running a file replaces its rows instead of
     appending them twice.
     """
-    parsed = parse_csv_lines(lines)
+    parsed = stored_parse(lines)
     for frame, target in ((valid_flight_rows(parsed), raw_target), (quarantined_lines(parsed), quarantine_target)):
         (
             frame.write.mode("overwrite")

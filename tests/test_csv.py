@@ -45,7 +45,7 @@ def test_line_rules(spark):
     ]
     parsed = {r.line_number: r for r in _parse(spark, lines).collect()}
     valid = sorted(n for n, r in parsed.items() if r.valid)
-    assert valid == [2, 13]
+    assert valid == [2, 6, 13]
     assert parsed[1].reason == "header"
     good = parsed[2]
     assert good.DestCityName == 'Skó, "GZ"' and good.OriginCityName == "Vin, OS"

@@ -1,15 +1,19 @@
 """The preparation job over a folder of raw CSV files."""
 
 import os
+import re
 import tempfile
 
 import pytest
 from pyspark.errors import AnalysisException
 
 from contrail.operators.cleaning import prepare_flights
-from contrail.plans.preparation import capture_schema_from_first_file, preparation_job
-from contrail.schema import RAW_COLUMNS
+from contrail.plans.preparation import CLEAN_LANDING_FILES_SQL, clean_landing_files, preparation_job, run_clean_landing_files
+from contrail.schema import RAW_COLUMNS, RAW_TYPES
+from contrail.sources.csv_files import capture_raw_schema, load_schema
 from tests.builders import airports, raw_rows, states
+from tests.duckdb_check import assert_matches_sql
+from tests.test_csv import GOOD, HEADER
 
 
 def test_preparation_reads_all_files_under_the_first_files_schema(spark):
@@ -24,10 +28,10 @@ def test_preparation_reads_all_files_under_the_first_files_schema(spark):
     raw.where("Flight_Number_Reporting_Airline < 3").coalesce(1).write.option("header", True).csv(os.path.join(folder, "a"))
     raw.where("Flight_Number_Reporting_Airline = 3").coalesce(1).write.option("header", True).csv(os.path.join(folder, "b"))
     glob = os.path.join(folder, "*")
-    schema = capture_schema_from_first_file(spark, glob, os.path.join(base, "schema.json"))
-    assert [f.name for f in schema.fields] == RAW_COLUMNS[:45]
     target = os.path.join(base, "out")
     out = preparation_job(spark, glob, airports(spark), states(spark), target)
+    schema = load_schema(spark, os.path.join(target, "raw_schema.json"))
+    assert [f.name for f in schema.fields] == RAW_COLUMNS[:45]
     expected = prepare_flights(raw_rows(spark, [
         {"Flight_Number_Reporting_Airline": 1}, {"Flight_Number_Reporting_Airline": 3},
     ]), airports(spark), states(spark))
@@ -36,3 +40,44 @@ def test_preparation_reads_all_files_under_the_first_files_schema(spark):
     assert out.columns == expected.columns
     with pytest.raises(AnalysisException):
         preparation_job(spark, glob, airports(spark), states(spark), target)
+
+
+@pytest.mark.parametrize("scale", ["medium", "odd"])
+def test_landing_files_match_duckdb_sql(spark, request, scale):
+    folder = request.getfixturevalue(scale)
+    assert_matches_sql(run_clean_landing_files(spark, folder), folder, CLEAN_LANDING_FILES_SQL)
+
+
+LINES = "source_file string, line_number long, line string"
+
+
+def test_bad_lines_are_set_aside_and_a_target_is_never_touched_twice(spark, tmp_path):
+    """The lines are made up; the first file has whole minutes only, the second one doesn't."""
+    bad = ["", "cut,short", GOOD.replace("2021-01-01", "2021-13-01"), HEADER, GOOD + " ", "x" * 200_000]
+    minutes = lambda text: GOOD.replace(",18.00,18.00,", f",{text},{text},")
+    rows = [("a.csv", i, line) for i, line in enumerate([HEADER, minutes("18"), GOOD, *bad], 1)]
+    rows += [("b.csv", 1, HEADER), ("b.csv", 2, minutes("18.5")), ("c.csv", 1, HEADER)]
+    lines = spark.createDataFrame(rows, LINES).repartition(3)
+    codes = spark.createDataFrame([(c, f"{c} Field ", c, "S1", "USA", 1.0, 2.0) for c in set(re.findall('"([A-Z]{3})"', GOOD))],
+                                  "IATA string, AIRPORT string, CITY string, STATE string, COUNTRY string, LATITUDE double, LONGITUDE double")
+    (tmp_path / "states.tsv").write_text("Státe One\tSt.\tS1\nState, Two\tSt.\tS2\n", encoding="utf-8")
+    target = f"{tmp_path}/out"
+    found = clean_landing_files(lines, codes, f"{tmp_path}/states.tsv", target)
+    assert found.count() == 3 and {r.ORIGIN_STATE_FULL_NAME for r in found.collect()} == {"Státe One"}
+    assert found.where("ORIGIN_AIRPORT_FULL_NAME LIKE '% '").count() == 3
+    assert sorted(r.DepDelay for r in found.collect()) == [18.0, 18.0, 18.5]
+    quarantine = spark.read.parquet(f"{target}/quarantine")
+    assert sorted((r.line_number, r.line) for r in quarantine.collect()) == [(i, line) for i, line in enumerate(bad, 4)]
+    before = sorted(p.name for p in tmp_path.rglob("*"))
+    with pytest.raises(AnalysisException):
+        clean_landing_files(lines, codes, f"{tmp_path}/states.tsv", target)
+    assert sorted(p.name for p in tmp_path.rglob("*")) == before
+
+
+def test_types_hold_every_value(spark):
+    """A made-up file with columns that the feed doesn't know."""
+    values = [f"{i},{i},2013-01-0{i % 9 + 1},7," for i in range(95)] + ["5.5,1,2013-01-01,x,", "-1.5,2,2013-01-02,,"]
+    rows = [("a.csv", i, line) for i, line in enumerate(['"Score","Count","Day","DepDelay","Nothing"', *(f"{v}" for v in values)], 1)]
+    schema = capture_raw_schema(spark.createDataFrame(rows, LINES))
+    assert [f.dataType.simpleString() for f in schema] == ["double", "int", "date", "double", "string"]
+    assert schema["DepDelay"].dataType == RAW_TYPES["DepDelay"]
