@@ -20,11 +20,11 @@ BLOCK, QUERY_BLOCK = 4096, 1024
 QUERY_STEP = 20
 
 
-def usable_vectors(embeddings: DataFrame) -> DataFrame:
-    """(vec_id bigint, vector array<double>) without null or empty vectors and ones that hold null or non-finite numbers."""
+def usable_vectors(embeddings: DataFrame, *others: str) -> DataFrame:
+    """(vec_id bigint, vector array<double>, other columns) without null or empty vectors and ones that hold null or non-finite numbers."""
     vector = F.col("embedding").cast("array<double>")
     broken = F.exists(vector, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    return embeddings.select(F.col("vec_id").cast("bigint").alias("vec_id"), vector.alias("vector")).where(
+    return embeddings.select(F.col("vec_id").cast("bigint").alias("vec_id"), vector.alias("vector"), *others).where(
         F.col("vec_id").isNotNull() & vector.isNotNull() & (F.size(vector) > 0) & ~broken)
 
 
