@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from contrail.ml import forecast
 from contrail.operators import connections, delay_sketches, history, punctuality
 from contrail.operators.cleaning import prepare_flights
 from contrail.operators.revisions import dedupe_flight_revisions
 from contrail.plans.inputs import cleaned_flights, cleaned_flights_sql, raw_flights
 from contrail.plans.quality import DEDUPE_FLIGHT_REVISIONS_SQL
-from contrail.session import materialize
+from contrail.session import materialize, work_dir
 from contrail.sources.tables import read_airports, read_states, read_table
 
 _CAUSES_SQL = " UNION ALL ".join(
@@ -97,3 +98,11 @@ def run_delay_sketch_rollup(spark: SparkSession, folder: str) -> DataFrame:
     flights = cleaned_flights(spark, folder)
     days = materialize(delay_sketches.daily_delay_sketches(flights), "daily-delay-sketches")
     return delay_sketches.delays_in_ranges(days, delay_sketches.monthly_ranges(days))
+
+
+def run_forecast_late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.forecast_late_arrivals(current_flights(spark, folder), work_dir(spark, "forecast"))
+
+
+def run_retrain_delay_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.retrain_delay_forecast(current_flights(spark, folder), work_dir(spark, "forecasts"))
