@@ -41,6 +41,10 @@ class Node:
     children: list[Node]
     rows: np.ndarray | None
 
+    def __post_init__(self) -> None:
+        self.centres = np.array([child.centre for child in self.children])
+        self.radii = np.array([child.radius for child in self.children])
+
 
 def cover_tree(points: np.ndarray, rows: np.ndarray | None = None, width: float | None = None) -> Node:
     """A tree over rows of ``points``: children's centres are more than ``width`` apart and cover their rows within it."""
@@ -68,14 +72,7 @@ def descend(root: Node, query: np.ndarray, length: float, visit: Callable[[np.nd
     and is asked again when its turn comes.
     """
     total = float(query @ query) + length**2
-
-    def bounds(node: Node) -> tuple[float, float]:
-        away = float(np.linalg.norm(query - node.centre))
-        # Half a point is a safe margin for rounding, since scores are whole numbers.
-        return (total - (away + node.radius) ** 2) / 2 - 0.5, (total - max(0.0, away - node.radius) ** 2) / 2 + 0.5
-
-    least, most = bounds(root)
-    heap = [(-most, 0, least, root)]
+    heap = [(-np.inf, 0, -np.inf, root)]
     count = 1
     while heap:
         most, _, least, node = heapq.heappop(heap)
@@ -83,8 +80,12 @@ def descend(root: Node, query: np.ndarray, length: float, visit: Callable[[np.nd
             continue
         if node.rows is not None:
             visit(node.rows)
-        for child in node.children:
-            low, high = bounds(child)
+            continue
+        away = np.linalg.norm(node.centres - query, axis=1)
+        # Half a point is a safe margin for rounding, since scores are whole numbers.
+        lows = (total - (away + node.radii) ** 2) / 2 - 0.5
+        highs = (total - np.maximum(0.0, away - node.radii) ** 2) / 2 + 0.5
+        for low, high, child in zip(lows.tolist(), highs.tolist(), node.children):
             if wanted(low, high):
                 heapq.heappush(heap, (-high, count, low, child))
                 count += 1

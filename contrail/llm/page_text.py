@@ -2,7 +2,8 @@
 
 A tree is built with the end tags that HTML lets authors leave out. It is walked once:
 hidden parts are skipped, blocks start on lines of their own, list items get markers, and
-the cells of a table stand in columns.
+the cells of a table stand in columns. plain_text lays the same tree out without markers and
+columns, for uses that compare or count text. Both take time in proportion to the page.
 """
 
 from __future__ import annotations
@@ -19,9 +20,11 @@ from pyspark.sql import functions as F
 from contrail.llm.batches import slices
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
-HIDDEN = set("head script style template noscript title iframe object svg math datalist select textarea audio video canvas".split())
+#: Elements that browsers don't show, and ones whose text only stands in for what can't be shown.
+HIDDEN = set("head script style template title datalist noembed noframes rp iframe object audio video canvas".split())
+HEAD_ONLY = set("base basefont bgsound link meta noframes noscript script style template title".split())
 PARAGRAPHS = set("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol dl table figure hr".split())
-BLOCKS = PARAGRAPHS | set("html body div section article aside header footer nav main address form fieldset li dt dd tr caption details summary figcaption legend center menu".split())
+BLOCKS = PARAGRAPHS | set("html body div section article aside header footer nav main address form fieldset li dt dd tr caption details summary figcaption legend center menu dialog search hgroup dir optgroup option".split())
 CELLS = {"td", "th"}
 #: Open elements that a start tag ends, and the elements beyond which it doesn't look.
 ENDS = {
@@ -30,7 +33,6 @@ ENDS = {
     "tbody": ({"thead", "tbody", "tfoot", "tr"} | CELLS, {"table"}), "tfoot": ({"thead", "tbody", "tr"} | CELLS, {"table"}),
     "option": ({"option"}, {"select"}), "body": ({"head"}, {"body"}),
 }
-INVISIBLE = re.compile(r"(display\s*:\s*none|visibility\s*:\s*(hidden|collapse))", re.I)
 SPACES = re.compile(r"[ \t\n\r\f]+")
 #: Columns are padded up to this width; wider cells push the rest of their row aside.
 COLUMN_WIDTH = 40
@@ -42,10 +44,18 @@ class Element:
     attributes: dict[str, str | None] = field(default_factory=dict)
     children: list[Element | str] = field(default_factory=list)
 
-    @property
-    def hidden(self) -> bool:
-        style = self.attributes.get("style") or ""
-        return self.tag in HIDDEN or "hidden" in self.attributes or bool(style and INVISIBLE.search(style))
+    def style(self) -> dict[str, str]:
+        """Declarations of the style attribute; the last of a name counts."""
+        style = self.attributes.get("style")
+        pairs = (part.partition(":") for part in style.lower().split(";")) if style else ()
+        return {name.strip(): value.replace("!important", "").strip() for name, _, value in pairs}
+
+    def shown(self, inherited: bool) -> tuple[bool, bool]:
+        """Whether the element takes part in the layout, and whether its own text is visible."""
+        style = self.style()
+        display = style.get("display")
+        gone = self.tag in HIDDEN or display == "none" or (display is None and ("hidden" in self.attributes or (self.tag == "dialog" and "open" not in self.attributes)))
+        return not gone, {"visible": True, "hidden": False, "collapse": False}.get(style.get("visibility", ""), inherited)
 
 
 class TreeBuilder(HTMLParser):
@@ -55,26 +65,34 @@ class TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Element("#page")
         self.open = [self.root]
+        self.places: dict[str, list[int]] = {}  # where the open elements of each name stand
+
+    def _last(self, tags: set[str]) -> int:
+        return max((self.places[t][-1] for t in tags if self.places.get(t)), default=0)
+
+    def _cut(self, start: int) -> None:
+        for element in self.open[start:]:
+            self.places[element.tag].pop()
+        del self.open[start:]
 
     def _end(self, tags: set[str], barriers: set[str]) -> None:
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i].tag in barriers:
+        barrier = self._last(barriers)
+        while (at := self._last(tags)) > barrier:
+            self._cut(at)
+            if len(tags) == 1:
                 return
-            if self.open[i].tag in tags:
-                del self.open[i:]
-                if len(tags) == 1:
-                    return
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.open[-1].tag == "head" and tag not in HEAD_ONLY:
+            self._cut(len(self.open) - 1)
         if tag in ENDS:
             self._end(*ENDS[tag])
         elif tag in BLOCKS:
-            if self.open[-1].tag == "head":
-                self.open.pop()
             self._end({"p"}, CELLS | {"table", "li", "div", "button"})
         element = Element(tag, dict(attrs))
         self.open[-1].children.append(element)
         if tag not in VOID:
+            self.places.setdefault(tag, []).append(len(self.open))
             self.open.append(element)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -84,6 +102,8 @@ class TreeBuilder(HTMLParser):
         self._end({tag}, set() if tag in {"table", "html", "body"} else {"table"})
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1].tag == "head" and data.strip():
+            self._cut(len(self.open) - 1)
         self.open[-1].children.append(data)
 
 
@@ -126,8 +146,9 @@ class Lines:
         return "\n".join(self.done)
 
 
-def aligned(rows: list[list[str]]) -> list[str]:
-    """Rows of cells as lines whose columns start at the same place."""
+def aligned(cells: list[list[list[str]]]) -> list[str]:
+    """Rows of cells as lines whose columns start at the same place. A row has as many lines as its longest cell."""
+    rows = [[cell[i] if i < len(cell) else "" for cell in row] for row in cells for i in range(max(map(len, row), default=0))]
     widths = [0] * max(map(len, rows), default=0)
     for row in rows:
         for i, cell in enumerate(row):
@@ -138,14 +159,16 @@ def aligned(rows: list[list[str]]) -> list[str]:
 def render(root: Element) -> str:
     """Text of all visible elements. The walk keeps its own stack, so deep pages are fine."""
     lines = [Lines()]  # the page, and one more for each open cell
-    tables: list[list[list[str]]] = []
+    tables: list[list[list[list[str]]]] = []
     counters: list[int | None] = []
     raw = 0
-    stack: list[tuple[Element | str, bool]] = [(root, False)]
+    stack: list[tuple[Element | str, bool, bool]] = [(root, False, True)]
     while stack:
-        node, leaving = stack.pop()
+        node, leaving, visible = stack.pop()
         out = lines[-1]
         if isinstance(node, str):
+            if not visible:
+                continue
             if raw:
                 first, *rest = node.split("\n")
                 out.parts.append(first)
@@ -157,7 +180,8 @@ def render(root: Element) -> str:
             continue
         tag = node.tag
         if not leaving:
-            if node.hidden:
+            laid_out, visible = node.shown(visible)
+            if not laid_out:
                 continue
             if tag == "br":
                 out.raw_line("".join(out.parts))
@@ -186,15 +210,15 @@ def render(root: Element) -> str:
                 raw += 1
             elif tag == "img":
                 out.write(node.attributes.get("alt") or "")
-            stack.append((node, True))
-            stack.extend((child, False) for child in reversed(node.children))
+            stack.append((node, True, visible))
+            stack.extend((child, False, visible) for child in reversed(node.children))
             continue
         if tag in CELLS and tables:
-            cell = SPACES.sub(" ", lines.pop().text()).strip()
+            cell = [line for line in lines.pop().text().split("\n") if line.strip()]
             if not tables[-1]:
                 tables[-1].append([])
             span = node.attributes.get("colspan") or "1"
-            tables[-1][-1] += [cell] + [""] * (min(int(span), 100) - 1 if span.isdecimal() else 0)
+            tables[-1][-1] += [cell] + [[]] * (min(int(span), 100) - 1 if span.isdecimal() else 0)
         elif tag == "table":
             for line in aligned([row for row in tables.pop() if any(row)]):
                 out.raw_line(line)
@@ -213,12 +237,71 @@ def render(root: Element) -> str:
     return lines[0].text().strip("\n")
 
 
-def visible_text(html: str | None) -> str:
-    """All visible text of a page; empty for null or empty pages."""
+BLOCK_DISPLAYS = set("block list-item table table-row table-caption flex grid flow-root".split())
+
+
+def plain_text(root: Element) -> str:
+    """Visible text with a line for each block, row or line break; tabs join the cells of a row.
+
+    Each cell is laid out alone and may have several lines. Lines without text vanish.
+    """
+    pages: list[list[str]] = [[]]  # pieces of text of the page and of each open cell; a line feed ends a line
+    rows: list[list[str]] = []
+    raw = 0
+
+    def laid_out(pieces: list[str]) -> str:
+        lines = (SPACES.sub(" ", line).strip(" ") if "\0" not in line else line.replace("\0", "").strip(" \t\r\f") for line in "".join(pieces).split("\n"))
+        return "\n".join(line for line in lines if line.strip(" \t\r\f"))
+
+    stack: list[tuple[Element | str, bool, bool]] = [(root, False, True)]
+    while stack:
+        node, leaving, visible = stack.pop()
+        if isinstance(node, str):
+            if visible:
+                # A null character marks lines that keep their spaces; pages can't hold one.
+                text = node.replace("\0", "")
+                pages[-1].append("\0" + text.replace("\n", "\n\0") if raw else SPACES.sub(" ", text))
+            continue
+        tag = node.tag
+        display = node.style().get("display")
+        block = display in BLOCK_DISPLAYS if display else tag in BLOCKS
+        if not leaving:
+            shown, visible = node.shown(visible)
+            if not shown:
+                continue
+            if tag in CELLS and rows:
+                pages.append([])
+            elif block or tag == "br":
+                pages[-1].append("\n")
+            if tag == "tr":
+                rows.append([])
+            raw += tag == "pre"
+            stack.append((node, True, visible))
+            stack.extend((child, False, visible) for child in reversed(node.children))
+            continue
+        if tag in CELLS and rows:
+            cell = laid_out(pages.pop())
+            rows[-1].append(cell)
+        elif tag == "tr":
+            cells = rows.pop()
+            if any(cells):
+                pages[-1].append("\0" + "\t".join(cells).replace("\n", "\n\0"))
+        if block and not (tag in CELLS and rows):
+            pages[-1].append("\n")
+        raw -= tag == "pre"
+    return laid_out(pages[0])
+
+
+def parsed(html: str | None) -> Element:
     builder = TreeBuilder()
     builder.feed(html or "")
     builder.close()
-    return render(builder.root)
+    return builder.root
+
+
+def visible_text(html: str | None) -> str:
+    """All visible text of a page; empty for null or empty pages."""
+    return render(parsed(html))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -236,3 +319,20 @@ def extract_text(pages: DataFrame) -> DataFrame:
 def run_page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Visible text of every page."""
     return extract_text(spark.read.parquet(f"{folder}/pages.parquet"))
+
+
+def extract_plain_text(pages: DataFrame) -> DataFrame:
+    """(page_id, text) of pages (page_id, html) as plain_text lays it out; null pages give null."""
+
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "html"):
+            texts = [None if h is None else plain_text(parsed(h)) for h in part.column(1).to_pylist()]
+            yield pa.record_batch([part.column(0), pa.array(texts, pa.string())], names=["page_id", "text"])
+
+    return pages.select(F.col("page_id").cast("bigint").alias("page_id"), F.col("html").cast("string").alias("html")).mapInArrow(
+        extract, "page_id bigint, text string")
+
+
+def run_plain_page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Text of every page with a line for each block."""
+    return extract_plain_text(spark.read.parquet(f"{folder}/pages.parquet"))
