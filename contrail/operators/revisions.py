@@ -1,4 +1,4 @@
-"""Current version of each flight: the latest delivery wins."""
+"""Versions of each flight: the latest delivery is current, earlier ones held until the next came."""
 
 from __future__ import annotations
 
@@ -22,3 +22,20 @@ def dedupe_flight_revisions(raw: DataFrame, key: list[str] | None = None) -> Dat
     version = F.struct(F.col("ingested_at"), F.col("source_file"))
     latest = F.max(version).over(Window.partitionBy(*key))
     return distinct_rows.withColumn("_latest", latest).where(version == F.col("_latest")).drop("_latest")
+
+
+def flight_version_history(raw: DataFrame, key: list[str] | None = None) -> DataFrame:
+    """Every version of every flight, with the time at which a later delivery ended it.
+
+    A version holds from ``ingested_at`` up to, but not including, ``valid_to``, which is NULL for
+    the current one.  The rows that hold at any moment are those ``dedupe_flight_revisions`` keeps
+    of all deliveries until then.  Exact copies collapse; distinct rows of one delivery all stay.
+    Only the names of deliveries are put in order per flight; the rows then join theirs, so a flight
+    with very many rows can be split between tasks.
+    """
+    key = key or FLIGHT_KEY
+    # Structs compare NULL fields as equal, so flights with a NULL in their key join too.
+    delivery = F.struct(*key, "ingested_at", "source_file").alias("_delivery")
+    order = Window.partitionBy(*(f"_delivery.{k}" for k in key)).orderBy("_delivery.ingested_at", "_delivery.source_file")
+    deliveries = raw.select(delivery).distinct().withColumn("valid_to", F.lead("_delivery.ingested_at").over(order))
+    return raw.dropDuplicates().select("*", delivery).join(deliveries, "_delivery").drop("_delivery")

@@ -45,6 +45,23 @@ def current_flights(spark: SparkSession, folder: str) -> DataFrame:
     return prepare_flights(dedupe_flight_revisions(raw_flights(spark, folder)), read_airports(spark, folder), read_states(spark, folder))
 
 
+DELAY_CHANGE_DRIVERS_SQL = (
+    f"WITH c AS ({cleaned_flights_sql('(' + DEDUPE_FLIGHT_REVISIONS_SQL + ')')}), "
+    "r AS (SELECT *, year(FlightDate) = (SELECT min(year(FlightDate)) FROM c) AS b, year(FlightDate) = (SELECT max(year(FlightDate)) FROM c) AS a FROM c), "
+    "t AS (SELECT count(*) FILTER (b) AS n1, count(*) FILTER (a) AS n2, (avg(ArrDelay) FILTER (b) + avg(ArrDelay) FILTER (a)) / 2 AS usual FROM r), "
+    "g AS (SELECT Reporting_Airline, Origin, count(*) FILTER (b) AS flights_before, count(*) FILTER (a) AS flights_after, "
+    "avg(ArrDelay) FILTER (b) AS delay_before, avg(ArrDelay) FILTER (a) AS delay_after FROM r WHERE a OR b GROUP BY ALL), "
+    "m AS (SELECT *, coalesce(delay_before, delay_after) AS m1, coalesce(delay_after, delay_before) AS m2, flights_before / n1 AS s1, flights_after / n2 AS s2 FROM g, t) "
+    "SELECT Reporting_Airline, Origin, flights_before, flights_after, delay_before, delay_after, "
+    "(m2 - m1) * (s1 + s2) / 2 AS punctuality_effect, (s2 - s1) * ((m1 + m2) / 2 - usual) AS mix_effect FROM m"
+)
+
+
+def run_delay_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    needed = current_flights(spark, folder).select("FlightDate", "Reporting_Airline", "Origin", "ArrDelay")
+    return punctuality.delay_change_drivers(materialize(needed, "current-delays"))  # read once for the periods, once for the effects
+
+
 def planned_sql(clock: str) -> str:
     """Minutes from 1970-01-01 to an HHMM time of FlightDate."""
     return f"(date_diff('day', DATE '1970-01-01', FlightDate) * 1440 + {clock} // 100 * 60 + {clock} % 100)"

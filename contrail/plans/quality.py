@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from contrail.operators import quality
-from contrail.operators.revisions import dedupe_flight_revisions
+from contrail.operators.revisions import dedupe_flight_revisions, flight_version_history
 from contrail.plans.inputs import AIRPORT_DIMENSION_SQL, airport_dimension, cleaned_flights, raw_flights, with_cleaned
-from contrail.schema import CLEANED_SCHEMA, FEATURE_COLUMNS, RAW_FIELDS, RAW_TYPES
+from contrail.schema import CLEANED_SCHEMA, FEATURE_COLUMNS, FLIGHT_KEY, RAW_FIELDS, RAW_TYPES
 from contrail.session import materialize, work_dir
 from contrail.sources import csv_files
 from contrail.sources.csv_lines import ingest_flight_csv_lines
@@ -134,6 +134,19 @@ def run_dedupe_flight_revisions(spark: SparkSession, folder: str) -> DataFrame:
     return materialize(dedupe_flight_revisions(raw_flights(spark, folder)), "current-flights")
 
 
+FLIGHT_VERSION_HISTORY_SQL = (
+    f"WITH d AS (SELECT DISTINCT {_KEY_SQL}, ingested_at, source_file FROM flights), n AS (SELECT *, lead(ingested_at) OVER ("
+    f"PARTITION BY {_KEY_SQL} ORDER BY ingested_at NULLS FIRST, source_file NULLS FIRST) AS valid_to FROM d) "
+    "SELECT DISTINCT f.*, n.valid_to FROM flights f JOIN n ON "
+    + " AND ".join(f"f.{_q(c)} IS NOT DISTINCT FROM n.{_q(c)}" for c in [*FLIGHT_KEY, "ingested_at", "source_file"])
+)
+
+
+def run_flight_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """All versions of all flights with their time spans, stored as a table and read back."""
+    return materialize(flight_version_history(raw_flights(spark, folder)), "flight-versions")
+
+
 def _ingest_sql() -> str:
     from contrail.schema import CSV_COLUMNS
     from contrail.sources.csv_lines import (
