@@ -5,6 +5,9 @@ the next vector's can't reach its k-th best score. Rotating all vectors by the s
 vectors of the table puts most of their weight into the first numbers. An inner product over
 these alone, plus the product of the remaining lengths (Cauchy-Schwarz), bounds the true one.
 Only pairs whose bound reaches the k-th best score are computed in full.
+
+All queries meet the block of the longest vectors first. The k-th score found there tells how
+long a vector has to be to enter a query's result, so shorter ones aren't sent to it.
 """
 
 from __future__ import annotations
@@ -13,10 +16,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from contrail.llm.vector_blocks import QUERY_STEP, best_matches, best_of, dealt_blocks, matches, matrix, usable_vectors
+from contrail.llm.vector_blocks import BLOCK, QUERY_BLOCK, QUERY_STEP, best_matches, best_of, dealt_blocks, matches, matrix, usable_vectors
 from contrail.session import materialize
 
 #: A number x becomes floor(SCALE * x).
@@ -27,11 +30,16 @@ SLICE, LEADING = 512, 0.25
 BANDS = 8
 
 
+def band_of(squared: Column) -> Column:
+    """The band of a squared length; longer vectors have lower bands."""
+    return (-F.floor(BANDS * F.log2(squared + 1))).cast("int")
+
+
 def whole_vectors(embeddings: DataFrame) -> DataFrame:
-    """(vec_id, vector array<double> of whole numbers, band): the band is lower for longer vectors."""
+    """(vec_id, vector array<double> of whole numbers, squared length, band)."""
     whole = usable_vectors(embeddings).withColumn("vector", F.transform("vector", lambda x: F.floor(x * SCALE).cast("double"))).distinct()
     squared = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
-    return whole.withColumn("band", (-F.floor(BANDS * F.log2(squared + 1))).cast("int"))
+    return whole.withColumn("squared", squared).withColumn("band", band_of(F.col("squared")))
 
 
 def singular_vectors(vectors: DataFrame, width: int) -> np.ndarray:
@@ -51,8 +59,10 @@ def singular_vectors(vectors: DataFrame, width: int) -> np.ndarray:
     return np.linalg.eigh(table)[1][:, ::-1]
 
 
-def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, rotation: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(query row, vec_id, score) of the k best vectors of each query."""
+def search_block(
+    ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, least: np.ndarray, rotation: np.ndarray, k: int,
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(query row, vec_id, score) of the k best vectors of each query that score ``least`` or more."""
     order = np.argsort(-(vectors**2).sum(axis=1), kind="stable")
     ids, vectors = ids[order], vectors[order]
     lead = max(1, int(LEADING * vectors.shape[1]))
@@ -60,7 +70,7 @@ def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, qu
     length, asked_length = np.linalg.norm(vectors, axis=1), np.linalg.norm(queries, axis=1)
     rest, asked_rest = np.linalg.norm(turned[:, lead:], axis=1), np.linalg.norm(asked[:, lead:], axis=1)
     row, vec_id, score = np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64), np.empty(0)
-    least = np.full(len(queries), -np.inf)  # the k-th best score so far
+    least = least.copy()  # rises to the k-th best score so far
     for at in range(0, len(ids), SLICE):
         part = slice(at, at + SLICE)
         # Scores are whole numbers, so half a point is a safe margin for rounding.
@@ -84,31 +94,59 @@ def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, qu
     return row, vec_id, score
 
 
-def largest_inner_products(embeddings: DataFrame, k: int, query_step: int = QUERY_STEP) -> DataFrame:
+def numbers(start: int, ends: dict[int, int], key: Column) -> Column:
+    """A row for each number from ``start`` up to, but not including, the end that belongs to the key."""
+    end = F.element_at(F.create_map(*(F.lit(x) for pair in ends.items() for x in pair)), key)
+    return F.explode(F.when(end > start, F.sequence(F.lit(start), end - 1)))
+
+
+def largest_inner_products(embeddings: DataFrame, k: int, query_step: int = QUERY_STEP, block_rows: int = BLOCK) -> DataFrame:
     """The k largest inner products of every query with all other vectors, in whole numbers.
 
     Queries are the rows whose vec_id ``query_step`` divides. Returns query_id, rank from 1, vec_id,
     score; ties go to the smaller vec_id. Vectors that are null or hold null or non-finite numbers
     take no part, and rows that repeat a vec_id and its vector count once. Vectors shorter than
-    others count as filled up with zeros.
+    others count as filled up with zeros. A task holds ``block_rows`` vectors at a time.
     """
     vectors = materialize(whole_vectors(embeddings), "vectors")
     bands = vectors.groupBy("band").agg(F.count("*").alias("n"), F.max(F.size("vector")).alias("width")).orderBy("band").collect()
     if not bands:
         return vectors.select(F.col("vec_id").alias("query_id"), F.lit(1).alias("rank"), "vec_id", F.lit(0).cast("bigint").alias("score"))
     width = max(r["width"] for r in bands)
-    block, places = dealt_blocks({r["band"]: r["n"] for r in bands}, F.col("band"), F.col("vec_id"))
+    block, places = dealt_blocks({r["band"]: r["n"] for r in bands}, F.col("band"), F.col("vec_id"), block_rows)
+    entries = vectors.withColumn("block", block)
     rotation = singular_vectors(vectors, width)
-    n_blocks = max(first + n for first, n in places.values())
-    queries = vectors.where(F.col("vec_id") % query_step == 0).withColumn("blocks", F.sequence(F.lit(0), F.lit(n_blocks - 1)))
 
-    def search(entries: pa.Table, asked: pa.Table) -> pa.Table:
+    def search(own: pa.Table, asked: pa.Table) -> pa.Table:
         query_ids = asked["vec_id"].to_numpy()
         row, vec_id, score = search_block(
-            entries["vec_id"].to_numpy(), matrix(entries["vector"], width), query_ids, matrix(asked["vector"], width), rotation, k)
+            own["vec_id"].to_numpy(), matrix(own["vector"], width), query_ids, matrix(asked["vector"], width), asked["least"].to_numpy(), rotation, k)
         return matches(query_ids[row], vec_id, score.astype(np.int64), pa.int64())
 
-    return best_matches(vectors.withColumn("block", block), queries, search, k, "bigint")
+    queries = vectors.where(F.col("vec_id") % query_step == 0).select("vec_id", "vector", "squared", F.lit(float("-inf")).alias("least"))
+    longest = materialize(best_matches(entries.where("block = 0"), queries.withColumn("blocks", F.array(F.lit(0))), search, k, "bigint"), "longest")
+    if max(first + n for first, n in places.values()) == 1:
+        return longest
+
+    last = bands[-1]["band"]
+    # Half a point less allows for rounding, as scores are whole numbers.
+    found = longest.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), (F.col("score") - 0.5).alias("least"))
+    needed = F.when(F.col("least") > 0, band_of(F.try_divide(F.col("least") * F.col("least"), "squared")))
+    asked = queries.drop("least").join(found, "vec_id", "left").withColumn("reach", F.least(F.coalesce(needed, F.lit(last)), F.lit(last)))
+    asked = materialize(asked.withColumn("least", F.coalesce("least", F.lit(float("-inf")))), "queries")
+
+    # Queries that reach far share blocks, so that short vectors are sent to those blocks alone.
+    reaches = {r["reach"]: r["count"] for r in asked.groupBy("reach").count().orderBy(F.desc("reach")).collect()}  # bands at most
+    if not reaches:  # no queries
+        return longest
+    query_block, query_places = dealt_blocks(reaches, F.col("reach"), F.col("vec_id"), QUERY_BLOCK)
+    wanted = {band: max((a + n for reach, (a, n) in query_places.items() if reach >= band), default=0) for band in places}
+    reached = {reach: max((a + n for band, (a, n) in places.items() if band <= reach), default=1) for reach in reaches}
+    left = entries.where("block > 0").withColumn("query_block", numbers(0, wanted, F.col("band")))
+    right = asked.withColumn("query_block", query_block).withColumn("block", numbers(1, reached, F.col("reach")))
+    shorter = left.groupBy("block", "query_block").cogroup(right.groupBy("block", "query_block")).applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return longest.drop("rank").unionByName(shorter).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
 def run_largest_inner_products(spark: SparkSession, folder: str) -> DataFrame:

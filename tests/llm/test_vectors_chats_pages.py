@@ -42,6 +42,13 @@ def test_exact_search_equals_brute_force(vectors):
     assert found == {q: best(np.floor(64 * table), q, 20) for q in range(0, 400, 20)}
 
 
+def test_exact_search_over_many_blocks(vectors):
+    table, frame = vectors  # lengths differ tenfold, so many queries are done after the longest vectors
+    for rows in (25, 90):
+        found = found_by(largest_inner_products(frame, k=5, query_step=10, block_rows=rows))
+        assert found == {q: best(np.floor(64 * table), q, 5) for q in range(0, 400, 10)}
+
+
 def test_index_finds_nine_of_ten_neighbours(vectors):
     table, frame = vectors
     found = found_by(nearest_neighbours(frame, k=20))
@@ -61,6 +68,10 @@ def test_cells_are_visited_by_falling_sum():
 def test_searches_of_few_or_no_vectors(spark):
     none = spark.createDataFrame([], SCHEMA)
     few = spark.createDataFrame([(0, [1.0, 2.0], None, None), (1, [3.0], None, None)], SCHEMA)
+    # Two vectors share an id, and one of them is zero.
+    shared = spark.createDataFrame([(0, [0.0, 0.0], None, None), (0, [1.0, 0.0], None, None), (1, [3.0, 0.0], None, None), (2, [2.0, 0.0], None, None)], SCHEMA)
+    assert found_by(largest_inner_products(shared, k=1, block_rows=1)) == {0: [1]}
+    assert largest_inner_products(shared.where("vec_id > 0"), k=1, block_rows=1).count() == 0  # no queries
     for search in (nearest_neighbours, largest_inner_products):
         assert search(none, k=20).count() == 0
         assert found_by(search(few, k=20)) == {0: [1]}
