@@ -127,12 +127,16 @@ def repeated_record_report(raw: DataFrame) -> DataFrame:
     """Per delivery file: rows, exact repeats, and flights revising an
     earlier-landed version.
 
-    Rows are grouped by their full content once (NaN equals NaN and NULL
-    equals NULL in grouping), then by flight and file; both measures come
-    from that one reduced table.
+    Rows of one flight and file repeat if two 64-bit hashes over all columns
+    agree (NaN equals NaN and NULL equals NULL), so only keys and hashes are
+    shuffled.  Copies collapse first; then each flight's deliveries go to one
+    task, and both measures come from there.
     """
-    content = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_n"))
-    landed = content.groupBy(*FLIGHT_KEY, "source_file", "ingested_at").agg(
+    # Hashes skip NULLs, so which columns are NULL is hashed too.
+    values = [*(F.col(c) for c in raw.columns), *(F.col(c).isNull() for c in raw.columns)]
+    hashes = [F.xxhash64(F.lit(seed), *values).alias(f"_hash{seed}") for seed in (1, 2)]
+    content = raw.groupBy(*FLIGHT_KEY, "source_file", "ingested_at", *hashes).agg(F.count(F.lit(1)).alias("_n"))
+    landed = content.repartition(*FLIGHT_KEY).groupBy(*FLIGHT_KEY, "source_file", "ingested_at").agg(
         F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_contents")
     )
     first_landing = F.min("ingested_at").over(Window.partitionBy(*FLIGHT_KEY))

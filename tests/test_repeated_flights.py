@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from contrail.operators import revisions
+from contrail.operators.quality import repeated_record_report
 from tests.builders import raw_rows
+from tests.test_plans import plan_text
 
 KEY = "Flight_Number_Reporting_Airline"
 
@@ -37,3 +39,16 @@ def test_results_do_not_depend_on_how_many_flights_repeat(spark, monkeypatch, kn
     found = order((r[KEY], r.ArrDelay, r.ended) for r in history.select("*", F.col("valid_to").isNotNull().alias("ended")).collect())
     assert found == order([
         (1, 5.0, False), (2, 5.0, False), (3, 5.0, True), (3, 9.0, False), (4, 1.0, False), (4, 2.0, False), (None, 5.0, True), (None, 7.0, False)])
+
+
+def test_repeats_are_counted_without_shuffling_whole_rows(spark):
+    nan = float("nan")
+    raw = raw_rows(spark, [
+        {KEY: 1, "CarrierDelay": 5.0}, {KEY: 1, "WeatherDelay": 5.0},  # the same values in other columns
+        {KEY: 2, "TaxiIn": 0.0}, {KEY: 2, "TaxiIn": -0.0}, {KEY: 3, "TaxiIn": nan}, {KEY: 3, "TaxiIn": nan}, {KEY: 3, "TaxiIn": None},
+        {KEY: 3, "source_file": "later.csv", "ingested_at": dt.datetime(2013, 5, 1)},
+    ])
+    report = repeated_record_report(raw)
+    assert {(r.source_file, r.rows, r.repeated, r.revised) for r in report.collect()} == {("ontime_2013_03.csv", 7, 2, 0), ("later.csv", 1, 0, 1)}
+    exchanged = [part for part in plan_text(report).split("\n\n") if ") Exchange" in part.split("\n")[0]]
+    assert exchanged and not any("TaxiIn" in part for part in exchanged)
