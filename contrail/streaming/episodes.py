@@ -18,11 +18,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from contrail.plans.incremental import pending_files
+from contrail.session import shuffles_of_at_most
 
 #: Days that a row may lie behind the newest day of earlier files.
 LATE_DAYS = 120
 #: Share of disrupted flights that makes a day disrupted, and days between two days of one episode.
 SHARE, GAP_DAYS = 0.1, 2
+#: Partitions of what a batch groups: its deliveries.
+BATCH_PARTITIONS = 4
 
 DAYS = "Origin string, FlightDate date, flights bigint, disrupted_flights bigint, closed boolean"
 LOG = "batch bigint, newest date, late_rows bigint, folder string"
@@ -97,7 +100,8 @@ def stream_disruption_episodes(
 
     writer = raw.writeStream.option("checkpointLocation", f"{checkpoint}/progress").foreachBatch(follow)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    with shuffles_of_at_most(spark, BATCH_PARTITIONS):
+        return writer.start()
 
 
 def open_days(spark: SparkSession, log: list[Row]) -> DataFrame:
