@@ -6,8 +6,9 @@ import io
 
 import pytest
 
-from contrail.operators import rankings, summaries
+from contrail.operators import history, rankings, summaries
 from contrail.plans import dashboard, inputs, quality
+from tests.builders import cleaned_rows
 
 
 def plan_text(df) -> str:
@@ -74,3 +75,12 @@ def test_top_places_daily_counts_sum_to_ranking(spark, small):
     daily = rankings.top_places_daily(cleaned, x=5).groupBy("DEST_STATE_FULL_NAME").sum("count").collect()
     top = rankings.top_places(cleaned, x=5).collect()
     assert sorted((r[0], r[1]) for r in daily) == sorted((r[0], r[1]) for r in top)
+
+
+def shuffles(df) -> int:
+    return sum(line.startswith("Arguments: hashpartitioning(") for line in plan_text(df).splitlines())
+
+
+def test_history_shuffles_flights_for_their_route_only(spark):
+    """Days of the routes take two shuffles, and meeting the flights two more. The flight is made up for the test."""
+    assert shuffles(history.delay_history_features(cleaned_rows(spark, [{}]))) <= 4
