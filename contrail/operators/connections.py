@@ -37,24 +37,26 @@ def missed_connections(flights: DataFrame, shortest: int = 45, longest: int = 18
     after another's planned arrival there and doesn't go back to where that one came from. It is
     made if ``transfer`` minutes are left between the actual times; a missing delay counts as missed.
 
-    Flights that look alike are counted before they are paired. Pairs are then sought within
-    buckets of time that are as wide as the range of layovers, so that a flight meets only those of
-    the next hours, and a hub is spread over as many tasks as it has buckets.
+    Pairs are sought within buckets of time that are as wide as the range of layovers, so that a
+    flight meets only those of the next hours, and a hub is spread over as many tasks as it has
+    buckets. Flights are dealt to their buckets first. There, those that look alike are counted
+    before they are paired, so neither counting nor pairing shuffles them again.
     """
     width = longest - shortest + 1
-    inbound = flights.groupBy(
+    place = ["airport", "Reporting_Airline", "bucket"]
+    first = F.floor((F.col("arrival") + shortest) / width)
+    inbound = flights.select(
         F.col("Dest").alias("airport"), "Reporting_Airline", F.col("Origin").alias("source"),
         planned_arrival().alias("arrival"), given("ArrDelay").alias("late_in"),
-    ).agg(F.count(F.lit(1)).alias("n_in"))
-    onward = flights.groupBy(
+    ).where("arrival IS NOT NULL").withColumn("bucket", F.explode(F.array(first, first + 1)))
+    onward = flights.select(
         F.col("Origin").alias("airport"), "Reporting_Airline", F.col("Dest").alias("target"),
         planned_minute("CRSDepTime").alias("departure"), given("DepDelay").alias("late_out"),
-    ).agg(F.count(F.lit(1)).alias("n_out"))
-    first = F.floor((F.col("arrival") + shortest) / width)
-    inbound = inbound.where("arrival IS NOT NULL").withColumn("bucket", F.explode(F.array(first, first + 1)))
-    onward = onward.withColumn("bucket", F.floor(F.col("departure") / width))
+    ).withColumn("bucket", F.floor(F.col("departure") / width))
+    inbound = inbound.repartition(*place).groupBy(*place, "source", "arrival", "late_in").agg(F.count(F.lit(1)).alias("n_in"))
+    onward = onward.repartition(*place).groupBy(*place, "target", "departure", "late_out").agg(F.count(F.lit(1)).alias("n_out"))
     layover = F.col("departure") - F.col("arrival")
-    pairs = inbound.join(onward, ["airport", "Reporting_Airline", "bucket"]).where(layover.between(shortest, longest) & (F.col("source") != F.col("target")))
+    pairs = inbound.join(onward, place).where(layover.between(shortest, longest) & (F.col("source") != F.col("target")))
     n = F.col("n_in") * F.col("n_out")
     held = layover + F.col("late_out") - F.col("late_in") >= transfer
     found = pairs.groupBy("airport", "Reporting_Airline").agg(F.sum(n).alias("connections"), F.sum(F.when(held, n).otherwise(0)).alias("made"))

@@ -6,9 +6,9 @@ import io
 
 import pytest
 
-from contrail.operators import history, rankings, summaries
+from contrail.operators import connections, history, rankings, summaries
 from contrail.plans import dashboard, inputs, quality
-from tests.builders import cleaned_rows
+from tests.builders import cleaned_rows, raw_rows
 
 
 def plan_text(df) -> str:
@@ -81,6 +81,11 @@ def shuffles(df) -> int:
     return sum(line.startswith("Arguments: hashpartitioning(") for line in plan_text(df).splitlines())
 
 
+def test_pairing_flights_shuffles_each_end_once(spark):
+    """Two shuffles of flights, and one of the counts per airport. The flight is made up for the test."""
+    assert shuffles(connections.missed_connections(raw_rows(spark, [{}]))) == 3
+
+
 def test_history_shuffles_flights_for_their_route_only(spark):
     """Days of the routes take two shuffles, and meeting the flights two more. The flight is made up for the test."""
     assert shuffles(history.delay_history_features(cleaned_rows(spark, [{}]))) <= 4
