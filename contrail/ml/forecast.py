@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter, defaultdict
 
-from pyspark.ml import Pipeline, PipelineModel
+import numpy as np
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contrail.functions.labels import late_label
@@ -22,25 +25,60 @@ CATEGORIES = ["Reporting_Airline", "Origin", "Dest", "month_name", "weekday", "l
 HORIZON_DAYS = 90
 
 
-def fit_forecast(past: DataFrame) -> PipelineModel:
-    """Learn the probability of a late arrival from ``past`` flights (SCHEDULE and label).
+def derive_categories() -> SQLTransformer:
+    """Adds the inputs that are made from the schedule."""
+    return SQLTransformer(statement=(
+        "SELECT *, string(Month) AS month_name, string(DayOfWeek) AS weekday, string(floor(CRSDepTime / 100)) AS leaves, "
+        "string(floor(CRSArrTime / 100)) AS lands, string(floor(sqrt(Distance) / 5)) AS reach FROM __THIS__"))
+
+
+#: Flights for each (label, position in CATEGORIES, value), which is all that a forecast learns from.
+Counts = Counter[tuple[int, int, str | None]]
+
+
+def count_categories(flights: DataFrame, by: Column) -> dict[object, Counts]:
+    """The counts of each group of flights, in one pass over them."""
+    values = F.array(*(F.struct(F.lit(i).alias("category"), F.col(c).alias("value")) for i, c in enumerate(CATEGORIES)))
+    each = derive_categories().transform(flights).select(by.alias("group"), "label", F.inline(values))
+    found: dict[object, Counts] = defaultdict(Counter)
+    for group, label, category, value, n in each.groupBy("group", "label", "category", "value").count().collect():
+        found[group][label, category, value] = n
+    return found
+
+
+def forecast_from_counts(flights: DataFrame, counts: Counts) -> PipelineModel:
+    """The forecast that flights with these counts teach; of ``flights`` only the columns are read.
 
     The model holds every step from plain flight rows to probabilities. Carriers and airports
-    that it hasn't seen get a slot of their own, so they can be scored too. Fitting only counts, so
-    it reads the flights three times, however many there are.
+    that it hasn't seen get a slot of their own, so they can be scored too.
     """
-    derived = SQLTransformer(statement=(
-        "SELECT *, string(Month) AS month_name, string(DayOfWeek) AS weekday, string(floor(CRSDepTime / 100)) AS leaves, "
-        "string(floor(CRSArrTime / 100)) AS lands, string(floor(sqrt(Distance) / 5)) AS reach FROM __THIS__"))
-    index = [f"{c}_index" for c in CATEGORIES]
-    slots = [f"{c}_slots" for c in CATEGORIES]
-    return Pipeline(stages=[
-        derived,
-        StringIndexer(inputCols=CATEGORIES, outputCols=index, handleInvalid="keep"),
-        OneHotEncoder(inputCols=index, outputCols=slots, handleInvalid="keep", dropLast=False),
-        VectorAssembler(inputCols=slots, outputCol="features"),
-        NaiveBayes(labelCol="label", smoothing=5.0),
-    ]).fit(past)
+    seen = [Counter() for _ in CATEGORIES]
+    for (_, category, value), n in counts.items():
+        if value is not None:
+            seen[category][value] += n
+    values = [sorted(of, key=lambda v: (-of[v], v)) for of in seen]
+    index, slots = [f"{c}_index" for c in CATEGORIES], [f"{c}_slots" for c in CATEGORIES]
+    steps = [derive_categories(), *(StringIndexerModel.from_labels(of, c, i, "keep") for of, c, i in zip(values, CATEGORIES, index))]
+    encoder = OneHotEncoder(inputCols=index, outputCols=slots, handleInvalid="keep", dropLast=False)
+    steps += [encoder.fit(PipelineModel(steps).transform(flights.limit(0))), VectorAssembler(inputCols=slots, outputCol="features")]
+
+    # A category has a slot for each value, one for unseen values and one for indices out of range.
+    widths = [len(of) + 2 for of in values]
+    first = [sum(widths[:i]) for i in range(len(widths))]
+    slot = {(i, v): first[i] + n for i, of in enumerate(values) for n, v in enumerate([*of, None])}
+    sums = {label: np.zeros(sum(widths)) for label, _, _ in counts}
+    for (label, category, value), n in counts.items():
+        sums[label][slot[category, value]] = n
+    # Bayes' rule needs sums only, so one mean flight for each label stands for all of them.
+    weights = {label: of[:widths[0]].sum() for label, of in sums.items()}
+    means = [(float(label), float(weights[label]), Vectors.dense(of / weights[label])) for label, of in sorted(sums.items())]
+    bayes = NaiveBayes(labelCol="label", weightCol="weight", smoothing=5.0)
+    return PipelineModel([*steps, bayes.fit(flights.sparkSession.createDataFrame(means, ["label", "weight", "features"]))])
+
+
+def fit_forecast(past: DataFrame) -> PipelineModel:
+    """Learn the probability of a late arrival from ``past`` flights (SCHEDULE and label), which are read once."""
+    return forecast_from_counts(past, count_categories(past, F.lit(0))[0])
 
 
 def late_probability(model: PipelineModel, flights: DataFrame) -> DataFrame:
@@ -88,15 +126,18 @@ def retrain_delay_forecast(cleaned: DataFrame, target: str) -> DataFrame:
     Both are scored on the month, which neither has seen, by the area under the ROC curve. Promoted
     models go to ``target/forecasts/<month>``, and ``target/in_use`` gets a row for each. Returns
     (month, flights, current_auc, new_auc, promoted) for every month but the first; scores are NULL
-    in a month with one label only, which leaves a forecast in use as it is.
+    in a month with one label only, which leaves a forecast in use as it is. Flights are counted once
+    per month, and each forecast learns from the sums of the months before.
     """
     spark = cleaned.sparkSession
     flights = materialize(forecast_inputs(cleaned).withColumn("month", F.trunc("FlightDate", "MM")), "forecast-inputs")
     months = flights.groupBy("month").agg(F.count(F.lit(1)).alias("n"), F.countDistinct("label").alias("labels")).orderBy("month").collect()
+    counts, past = count_categories(flights, F.col("month")), Counter()
     in_use, report = None, []
-    for month in months[1:]:
+    for before, month in zip(months, months[1:]):
+        past.update(counts[before.month])
         own = flights.where(F.col("month") == F.lit(month.month))
-        new = fit_forecast(flights.where(F.col("month") < F.lit(month.month)))
+        new = forecast_from_counts(flights, past)
         comparable = month.labels == 2
         current_auc = area_under_curve(late_probability(in_use, own)) if in_use and comparable else None
         new_auc = area_under_curve(late_probability(new, own)) if comparable else None
